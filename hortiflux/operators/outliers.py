@@ -7,10 +7,14 @@ and a 10-second window, ...)::
     var   = sum((v - mean)^2) / (n - 1), or 0 when n = 1
     std   = sqrt(var)
     flag  = 1 if std > 0 and (v < mean - k*std or v > mean + k*std), else 0
+            (values within a relative 1e-12 of a bound count as on it)
     masked = v if flag = 1 else 0.0   (never -0.0)
 
-A row counts towards its own statistics, so a group of four or fewer values
-can never flag anything, and a constant group flags nothing.
+A row counts towards its own statistics, so no value can lie more than
+``(n - 1) / sqrt(n)`` deviations from the mean: a group of four or fewer values
+can never flag anything at ``k = 1.5``, and a constant group flags nothing.
+Flags require ``n - 1 > k * sqrt(n)``, so rounding in the mean and deviation
+cannot flag a value that lies exactly on the bound in exact arithmetic.
 
 Two physical strategies give the same numbers:
 
@@ -37,6 +41,11 @@ from hortiflux.functions.event_time import utc_day, window_start
 DEFAULT_K = 1.5
 """Width of the band, in sample standard deviations."""
 
+TIE_MARGIN = 1e-12
+"""A value within this relative distance of a bound counts as on the bound (not
+flagged): rounding in the mean and deviation, which depends on summation
+order, cannot then decide a value that lies on the bound in exact arithmetic."""
+
 
 # ---------------------------------------------------------------- grouping
 
@@ -108,7 +117,7 @@ def _window_statistics(readings: DataFrame, by: Sequence[str], metrics: Sequence
 
 
 def _bound_columns(metrics: Sequence[str]) -> list[str]:
-    return [f"{m}_{s}" for m in metrics for s in ("std", "lower", "upper")]
+    return [f"{m}_{s}" for m in metrics for s in ("n", "std", "lower", "upper")]
 
 
 def attach_bounds(readings: DataFrame, by: Sequence[str], metrics: Sequence[str] = METRICS,
@@ -117,7 +126,7 @@ def attach_bounds(readings: DataFrame, by: Sequence[str], metrics: Sequence[str]
     dropped or repeated."""
     if strategy == "window":
         out = _window_statistics(readings, by, metrics, k)
-        return out.drop(*[f"{m}_{s}" for m in metrics for s in ("n", "mean", "var")])
+        return out.drop(*[f"{m}_{s}" for m in metrics for s in ("mean", "var")])
     stats = statistics(readings, by, metrics, k).select(*by, *_bound_columns(metrics))
     return readings.join(stats, on=list(by), how="inner")
 
@@ -125,18 +134,27 @@ def attach_bounds(readings: DataFrame, by: Sequence[str], metrics: Sequence[str]
 # ------------------------------------------------------------------- flags
 
 
-def _spread(std: Column) -> Column:
-    return (std > 0) & ~F.isnan(std)
+def can_flag(n: Column, std: Column, k: float = DEFAULT_K) -> Column:
+    """Whether a group of ``n`` values with deviation ``std`` can hold an
+    outlier at all: it must be spread out and large enough that
+    ``(n - 1) / sqrt(n) > k``."""
+    return (std > 0) & ~F.isnan(std) & ((n - 1) > F.lit(k) * F.sqrt(n))
+
+
+def _margin(lower: Column, upper: Column) -> Column:
+    return F.lit(TIE_MARGIN) * (F.abs(lower) + F.abs(upper))
 
 
-def low_flag(value: Column, lower: Column, std: Column) -> Column:
-    """1 when the value lies strictly below the lower bound of a spread-out group."""
-    return F.when(value.isNotNull() & _spread(std) & (value < lower), 1).otherwise(0)
+def low_flag(value: Column, lower: Column, upper: Column, possible: Column) -> Column:
+    """1 when the value lies strictly below the lower bound of its group."""
+    below = value < lower - _margin(lower, upper)
+    return F.when(value.isNotNull() & possible & below, 1).otherwise(0)
 
 
-def high_flag(value: Column, upper: Column, std: Column) -> Column:
-    """1 when the value lies strictly above the upper bound of a spread-out group."""
-    return F.when(value.isNotNull() & _spread(std) & (value > upper), 1).otherwise(0)
+def high_flag(value: Column, lower: Column, upper: Column, possible: Column) -> Column:
+    """1 when the value lies strictly above the upper bound of its group."""
+    above = value > upper + _margin(lower, upper)
+    return F.when(value.isNotNull() & possible & above, 1).otherwise(0)
 
 
 def masked(value: Column, flag: Column) -> Column:
@@ -145,14 +163,16 @@ def masked(value: Column, flag: Column) -> Column:
 
 
 def with_flags(bounded: DataFrame, metrics: Sequence[str] = METRICS,
-               parts: bool = False) -> DataFrame:
+               parts: bool = False, k: float = DEFAULT_K) -> DataFrame:
     """Add ``<m>_flag`` and ``<m>_masked`` (and ``<m>_low``/``<m>_high`` when
-    ``parts``) to rows carrying their group's bounds."""
+    ``parts``) to rows carrying their group's count, deviation and bounds."""
     cols = {}
     for m in metrics:
-        v, std = F.col(m), F.col(f"{m}_std")
-        low = low_flag(v, F.col(f"{m}_lower"), std)
-        high = high_flag(v, F.col(f"{m}_upper"), std)
+        v = F.col(m)
+        possible = can_flag(F.col(f"{m}_n"), F.col(f"{m}_std"), k)
+        lower, upper = F.col(f"{m}_lower"), F.col(f"{m}_upper")
+        low = low_flag(v, lower, upper, possible)
+        high = high_flag(v, lower, upper, possible)
         if parts:
             cols[f"{m}_low"] = low
             cols[f"{m}_high"] = high
@@ -164,7 +184,7 @@ def with_flags(bounded: DataFrame, metrics: Sequence[str] = METRICS,
 def score(readings: DataFrame, by: Sequence[str], metrics: Sequence[str] = METRICS,
           k: float = DEFAULT_K, strategy: str = "join", parts: bool = False) -> DataFrame:
     """Flag and mask each reading against its own group's statistics."""
-    return with_flags(attach_bounds(readings, by, metrics, k, strategy), metrics, parts)
+    return with_flags(attach_bounds(readings, by, metrics, k, strategy), metrics, parts, k)
 
 
 def zero_missing(readings: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
