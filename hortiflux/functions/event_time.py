@@ -24,7 +24,8 @@ _MICROS_PER_HOUR = 3_600_000_000
 
 
 def parse_event_time(text: Column) -> Column:
-    """Timestamp text to a UTC instant; NULL unless it is a real date and time.
+    """Timestamp text to an instant in the session time zone (the table
+    readers pin it to UTC); NULL unless it is a real date and time.
 
     Zone suffixes, a ``T`` separator, fractions and impossible dates give NULL.
     """
@@ -32,12 +33,7 @@ def parse_event_time(text: Column) -> Column:
     second = F.get(parts, 5).cast("int")
     return F.when(
         text.rlike(EVENT_TIME_PATTERN) & (second < 60),
-        F.call_function(
-            "try_make_timestamp",
-            *[F.get(parts, i).cast("int") for i in range(5)],
-            second,
-            F.lit("UTC"),
-        ),
+        F.call_function("try_make_timestamp", *[F.get(parts, i).cast("int") for i in range(5)], second),
     )
 
 

@@ -9,7 +9,7 @@ skips everything else (notes, stale entries, device info).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hortiflux import SENSOR_POSITIONS
@@ -25,9 +25,15 @@ JSON type can be checked; a ``value`` that is not a JSON number reads as NULL.""
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 """Strict JSON: no single quotes, no bare NaN or Infinity."""
 
-OBJECT_SHAPE = r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$"
-"""A JSON object, possibly with white space around it.  The parser stops after
-the first complete value, so this also rejects trailing text."""
+JSON_WHITESPACE = " \t\r\n"
+
+
+def object_shaped(text: Column) -> Column:
+    """Whether the text, without surrounding JSON white space, starts with ``{``
+    and ends with ``}``.  The parser stops after the first complete value, so
+    this also rejects trailing text after an object."""
+    core = F.btrim(text, F.lit(JSON_WHITESPACE))
+    return core.startswith("{") & core.endswith("}")
 
 OK, MALFORMED, BAD_TIMESTAMP = "ok", "malformed", "bad_timestamp"
 
@@ -36,7 +42,7 @@ def parse_document(payload: Column) -> Column:
     """The current entry ``record.sdata[0]`` of a payload, or NULL when the
     payload is null, not one JSON object, or has no object there."""
     doc = F.from_json(payload, DOCUMENT_SCHEMA, JSON_OPTIONS)
-    return F.when(payload.rlike(OBJECT_SHAPE), F.get(doc["record"]["sdata"], 0))
+    return F.when(object_shaped(payload), F.get(doc["record"]["sdata"], 0))
 
 
 def raw_timestamp(current: Column) -> Column:
@@ -67,15 +73,25 @@ def status(current: Column, ts: Column) -> Column:
     )
 
 
-def decoded_columns(payload: Column, positions: dict[str, int] | None = None) -> list[Column]:
-    """Columns ``status, raw_timestamp, ts`` and one per metric, from a payload."""
+def decode(df: DataFrame, payload: str = "payload", positions: dict[str, int] | None = None,
+           keep: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``status, raw_timestamp, ts`` and one column per metric to ``df``.
+
+    The document is parsed once per row: each step reads the previous step's
+    columns, and the optimizer keeps the JSON parse in its own projection
+    rather than repeating it for every field it feeds.
+    """
     positions = positions or SENSOR_POSITIONS
-    current = parse_document(payload)
-    raw = raw_timestamp(current)
-    ts = parse_event_time(raw)
-    cols = [status(current, ts).alias("status"), raw.alias("raw_timestamp"), ts.alias("ts")]
-    cols += [sensor_value(current, pos).alias(name) for name, pos in positions.items()]
-    return cols
+    base = [c for c in df.columns if c != payload or payload in keep]
+    step = df.select(*base, parse_document(F.col(payload)).alias("_doc"))
+    step = step.select(
+        *base, (F.col("_doc").isNull()).alias("_malformed"),
+        raw_timestamp(F.col("_doc")).alias("raw_timestamp"),
+        *[sensor_value(F.col("_doc"), pos).alias(name) for name, pos in positions.items()])
+    step = step.withColumn("ts", parse_event_time(F.col("raw_timestamp")))
+    st = (F.when(F.col("_malformed"), F.lit(MALFORMED))
+          .when(F.col("ts").isNull(), F.lit(BAD_TIMESTAMP)).otherwise(F.lit(OK)))
+    return step.select(*base, st.alias("status"), "raw_timestamp", "ts", *positions)
 
 
 def encode_document(ts: Column, metrics: dict[str, Column], width: int = 5) -> Column:

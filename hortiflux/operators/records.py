@@ -12,13 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hortiflux import METRICS, SENSOR_POSITIONS
-from hortiflux.functions.payload import BAD_TIMESTAMP, MALFORMED, OK, decoded_columns
+from hortiflux.functions.payload import BAD_TIMESTAMP, MALFORMED, OK, decode
 
 RECORD_KEY = ("kafka_partition", "kafka_offset")
 ARRIVAL_ORDER = ("broker_ts", "kafka_partition", "kafka_offset")
 """Arrival order of records: broker time, then partition and offset."""
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores
+    (one large Parquet row group is read by one task) evenly over all cores
+    before the per-row JSON work.  Scans of large tables already have many
+    partitions and are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def distinct_records(messages: DataFrame, copies: bool = False) -> DataFrame:
     """One row per record; repeated deliveries are identical and kept once.
 
@@ -41,12 +52,9 @@ def decode_records(messages: DataFrame, keep_payload: str = "rejected",
     A bad payload never fails the job; it is marked ``malformed`` or
     ``bad_timestamp``.  With ``copies``, a ``copies`` column counts deliveries.
     """
-    cols = [
-        F.col("kafka_partition"), F.col("kafka_offset"), F.col("broker_ts"),
-        F.col("msg_key").alias("site"),
-        *decoded_columns(F.col("payload"), positions or SENSOR_POSITIONS),
-    ]
-    decoded = messages.select(*cols, F.col("payload"))
+    renamed = spread(messages).select("kafka_partition", "kafka_offset", "broker_ts",
+                                      F.col("msg_key").alias("site"), "payload")
+    decoded = decode(renamed, "payload", positions or SENSOR_POSITIONS, keep=("payload",))
     if keep_payload == "rejected":
         decoded = decoded.withColumn(
             "payload", F.when(F.col("status") != F.lit(OK), F.col("payload")))
