@@ -21,6 +21,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hortiflux.operators.records import spread
 from hortiflux.sources.libsvm import parse_lines
 
 TRAIN, TEST = "train", "test"
@@ -29,7 +30,7 @@ TRAIN, TEST = "train", "test"
 def scan_points(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid points (point_id, dataset, label, feat_idx, feat_val), one per
     point_id, and rejected lines (point_id, dataset, line)."""
-    parsed = parse_lines(lines.dropDuplicates(["point_id"]))
+    parsed = parse_lines(spread(lines).dropDuplicates(["point_id"]))
     valid = parsed.where("valid").select("point_id", "dataset", "label", "feat_idx", "feat_val")
     rejected = parsed.where(~F.col("valid")).select("point_id", "dataset", "line")
     return valid, rejected

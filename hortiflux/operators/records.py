@@ -33,17 +33,23 @@ def spread(df: DataFrame) -> DataFrame:
 def distinct_records(messages: DataFrame, copies: bool = False) -> DataFrame:
     """One row per record; repeated deliveries are identical and kept once.
 
-    With ``copies``, a ``copies`` column counts the deliveries of each record.
+    Copies of a record agree in every column, so whole rows are deduplicated:
+    a hash aggregation with all columns as keys, partial on the map side,
+    and one that the optimizer cannot narrow differently in different
+    branches of a plan, so a plan reading the records twice shares its
+    shuffle.  With ``copies``, a ``copies`` column counts the deliveries.
     """
     if not copies:
-        return messages.dropDuplicates(list(RECORD_KEY))
-    others = [c for c in messages.columns if c not in RECORD_KEY]
-    return messages.groupBy(*RECORD_KEY).agg(
-        *[F.any_value(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies"))
+        return messages.distinct()
+    return messages.groupBy(*messages.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
+_STATUS_CODES = (OK, MALFORMED, BAD_TIMESTAMP)
 
 
 def decode_records(messages: DataFrame, keep_payload: str = "rejected",
-                   positions: dict[str, int] | None = None, copies: bool = False) -> DataFrame:
+                   positions: dict[str, int] | None = None, copies: bool = False,
+                   keep_raw_timestamp: bool = True) -> DataFrame:
     """Validate and decode every distinct record.
 
     Columns: kafka_partition, kafka_offset, broker_ts, site (the message key),
@@ -51,16 +57,40 @@ def decode_records(messages: DataFrame, keep_payload: str = "rejected",
     when ``keep_payload`` is ``"rejected"`` (NULL for ok records) or ``"all"``.
     A bad payload never fails the job; it is marked ``malformed`` or
     ``bad_timestamp``.  With ``copies``, a ``copies`` column counts deliveries.
+
+    Copies are removed by a hash aggregation on the record key whose other
+    values are fixed-width ``any_value`` buffers (the status travels as a
+    small code).  Filters on the status therefore stay above the aggregation
+    instead of being pushed down into a second JSON parse, and plans that read
+    the records twice compute the same shuffle.
     """
+    positions = positions or SENSOR_POSITIONS
     renamed = spread(messages).select("kafka_partition", "kafka_offset", "broker_ts",
                                       F.col("msg_key").alias("site"), "payload")
-    decoded = decode(renamed, "payload", positions or SENSOR_POSITIONS, keep=("payload",))
+    decoded = decode(renamed, "payload", positions, keep=("payload",))
+    code = F.when(F.col("status") == OK, 0).when(F.col("status") == MALFORMED, 1).otherwise(2)
+    keys = [*RECORD_KEY, "site"]
+    if keep_raw_timestamp:
+        keys.append("raw_timestamp")
     if keep_payload == "rejected":
-        decoded = decoded.withColumn(
-            "payload", F.when(F.col("status") != F.lit(OK), F.col("payload")))
-    elif keep_payload != "all":
-        decoded = decoded.drop("payload")
-    return distinct_records(decoded, copies=copies)
+        decoded = decoded.withColumn("payload", F.when(F.col("status") != F.lit(OK), F.col("payload")))
+    if keep_payload in ("rejected", "all"):
+        keys.append("payload")
+    aggs = [F.any_value("broker_ts").alias("broker_ts"), F.any_value(code).alias("_status"),
+            F.any_value("ts").alias("ts"), *[F.any_value(m).alias(m) for m in positions]]
+    if copies:
+        aggs.append(F.count(F.lit(1)).alias("copies"))
+    out = decoded.groupBy(*keys).agg(*aggs)
+    status = (F.when(F.col("_status") == 0, F.lit(OK)).when(F.col("_status") == 1, F.lit(MALFORMED))
+              .otherwise(F.lit(BAD_TIMESTAMP)))
+    cols = [*RECORD_KEY, "broker_ts", "site", status.alias("status"),
+            F.col("raw_timestamp") if keep_raw_timestamp else F.lit(None).cast("string").alias("raw_timestamp"),
+            "ts", *positions]
+    if keep_payload in ("rejected", "all"):
+        cols.append("payload")
+    if copies:
+        cols.append("copies")
+    return out.select(*cols)
 
 
 def readings(decoded: DataFrame) -> DataFrame:

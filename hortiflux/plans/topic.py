@@ -22,19 +22,22 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sensor_messages")
 
 
-def decoded(spark: SparkSession, tables_dir: str, keep_payload: str = "none") -> DataFrame:
+def decoded(spark: SparkSession, tables_dir: str, keep_payload: str = "none",
+            keep_raw_timestamp: bool = True) -> DataFrame:
     """Every distinct record, validated and decoded."""
-    return records.decode_records(messages(spark, tables_dir), keep_payload=keep_payload)
+    return records.decode_records(messages(spark, tables_dir), keep_payload=keep_payload,
+                                  keep_raw_timestamp=keep_raw_timestamp)
 
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed readings of all valid records."""
-    return records.readings(decoded(spark, tables_dir))
+    return records.readings(decoded(spark, tables_dir, keep_raw_timestamp=False))
 
 
 def decode_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status of every distinct record: ok, malformed or bad_timestamp."""
-    return decoded(spark, tables_dir).select(*records.RECORD_KEY, "site", "status")
+    return decoded(spark, tables_dir, keep_raw_timestamp=False).select(
+        *records.RECORD_KEY, "site", "status")
 
 
 def extract_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +53,7 @@ def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records that cannot be scored, with reason and raw payload."""
-    return records.rejects(decoded(spark, tables_dir, keep_payload="rejected"))
+    return records.rejects(decoded(spark, tables_dir, keep_payload="rejected", keep_raw_timestamp=False))
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> None:
@@ -62,7 +65,8 @@ def write_quarantine(rejected: DataFrame, path: str) -> None:
 def message_quality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per site and UTC day of arrival: deliveries, distinct records, records by
     status, and ok records missing each metric."""
-    dec = records.decode_records(messages(spark, tables_dir), keep_payload="none", copies=True)
+    dec = records.decode_records(messages(spark, tables_dir), keep_payload="none", copies=True,
+                                 keep_raw_timestamp=False)
     dec = dec.withColumn("day", utc_day(F.col("broker_ts")))
     is_ok = F.col("status") == OK
 
