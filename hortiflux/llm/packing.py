@@ -10,6 +10,7 @@ left over are packed first-fit-decreasing, and ranked pieces take the places.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,15 +23,68 @@ from hortiflux.llm.words import slices
 
 UNITS = 256  # length classes per sequence
 _RANKED_TOGETHER = 20_000  # pieces of one class that are ranked in one group
-_CACHED_WORDS = 200_000  # words whose ids a task remembers
+_CACHED_WORDS = 400_000  # words whose ids a task remembers
+#: Closing marks after a letter, which tokenizers split off as one unit.
+_MARKS = re.compile(r"[.,!?;:$%*&#](?<=[a-z\xdf-\xf6\xf8-\xff].)[.,!?;:$%*&#]*(?=[ \n]|\Z)")
+
+
+class WordTokenizer:
+    """Token ids of texts, as bytes, from a lower-casing tokenizer whose tokens never span white space.
+
+    Texts in Latin-1, where lower case maps letter by letter, are encoded word
+    by word and their words remembered.  All new words are encoded in one call:
+    the tokenizer marks the last token of each.  Other texts are encoded whole.
+    """
+
+    def __init__(self, path: str) -> None:
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.closes = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(self.tokenizer.get_vocab_size())])
+        self.lowers = self.encode_each(["Word"]) == self.encode_each(["word"])
+        self.known: dict[str, bytes] = {}
+
+    def encode_each(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_plain(self, words: list[str]) -> list[bytes]:
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(self.closes[ids]) + 1
+        if len(ends) != len(words):
+            return self.encode_each(words)
+        ends, data = (4 * ends).tolist(), ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _words(self, text: str) -> list[str] | None:
+        """The words of a text that can be encoded one by one, else None."""
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return None
+        if not self.lowers or "<|" in text:  # special tokens are spelt in lower case
+            return None
+        return _MARKS.sub(r" \g<0>", text.lower()).replace("\n", " ").split(" ")
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        if len(self.known) > _CACHED_WORDS:
+            self.known.clear()
+        known = self.known
+        split = [self._words(t) for t in texts]
+        new = list({w for words in split if words for w in words if w not in known})
+        plain = [w for w in new if w.isalpha()]
+        if plain:
+            known.update(zip(plain, self._encode_plain(plain)))
+        odd = [w for w in new if not w.isalpha()]
+        known.update(zip(odd, self.encode_each(odd)))
+        return [b"".join(map(known.__getitem__, words)) if words is not None else self.encode_each([text])[0]
+                for text, words in zip(texts, split)]
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096, key: str = "doc_id") -> DataFrame:
     """Token ids of every document, followed by ``end_id``, cut every ``capacity`` ids.
 
     ``tokenizer_path`` is a tokenizers JSON file, readable on every executor,
-    whose tokens never span white space; so texts are encoded word by word and
-    frequent words only once.  Returns ``key``, start (ids before the piece),
+    whose tokens never span white space.  Returns ``key``, start (ids before the piece),
     length, doc_tokens and ids (unsigned little-endian 32-bit).  A null or empty
     text holds ``end_id`` alone; repeated rows repeat their pieces.
     """
@@ -38,21 +92,12 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int =
                          F.lit(0).cast("long").alias("doc_tokens"), F.lit(b"").alias("ids")).schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        known: dict[str, bytes] = {}
+        tokenizer = WordTokenizer(tokenizer_path)
         end = np.uint32(end_id).tobytes()
         for batch in slices(batches):
-            texts = [(t or "").replace("\n", " ").split(" ") for t in batch.column("text").to_pylist()]
-            if len(known) > _CACHED_WORDS:
-                known.clear()
-            new = [w for w in dict.fromkeys(w for words in texts for w in words) if w not in known]
-            known.update(zip(new, (np.array(e.ids, np.uint32).tobytes()
-                                   for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
             rows, starts, totals, pieces = [], [], [], []
-            for row, words in enumerate(texts):
-                ids = b"".join(map(known.__getitem__, words)) + end
+            for row, ids in enumerate(tokenizer.encode([t or "" for t in batch.column("text").to_pylist()])):
+                ids += end
                 for start in range(0, len(ids), 4 * capacity):
                     rows.append(row)
                     starts.append(start // 4)
@@ -116,7 +161,8 @@ def solve_patterns(sizes: np.ndarray, demand: np.ndarray, units: int = UNITS,
         inverse = inverse - np.outer(direction, row)
         inverse[leaving] = row
         if step % 200 == 199:
-            inverse = np.linalg.inv(basis)
+            # One Newton step removes the rounding errors that the updates have gathered.
+            inverse = 2 * inverse - np.einsum("ij,jk->ik", np.einsum("ij,jk->ik", inverse, basis), inverse)
             counts = np.maximum(inverse @ demand, 0)
     return basis, np.maximum(counts, 0)
 

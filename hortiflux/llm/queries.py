@@ -87,7 +87,7 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     def text(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("sure_spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = [F.expr(f"CAST(size(filter(sure_spans, s -> s.kind = '{kind}')) AS BIGINT)").alias(f"n_{kind}")
               for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(text("sure_spans"), 256).alias("base_sha256"), text("spans").alias("spans"))
 
