@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EVENT_TIME_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}[ _]\d{1,2}:\d{1,2}:\d{1,2}$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}[ _]\d{1,2}:\d{1,2}:\d{1,2}\z"
 """Accepted timestamp text: 4-digit year, then 1- or 2-digit fields."""
 
 CHART_TIME_FORMAT = "dd-MM-yyyy HH:mm:ss"

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ROW_KEY_PATTERN = r"^([\s\S]+)_([+-]?\d+)$"
+ROW_KEY_PATTERN = r"^([\s\S]+)_([+-]?\d+)\z"
 """A non-empty site, an underscore, and a signed decimal number of milliseconds.
 The site is everything before the last underscore."""
 
@@ -16,7 +16,7 @@ _MIN_MS = -62_135_596_800_000
 _MAX_MS = 253_402_300_799_999
 """Milliseconds of 0001-01-01 and 9999-12-31T23:59:59.999, the representable range."""
 
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 """A plain decimal number with an optional exponent (no hex, suffixes or words)."""
 
 

@@ -21,7 +21,6 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hortiflux.operators.records import spread
 from hortiflux.sources.libsvm import parse_lines
 
 TRAIN, TEST = "train", "test"
@@ -30,7 +29,7 @@ TRAIN, TEST = "train", "test"
 def scan_points(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid points (point_id, dataset, label, feat_idx, feat_val), one per
     point_id, and rejected lines (point_id, dataset, line)."""
-    parsed = parse_lines(spread(lines).dropDuplicates(["point_id"]))
+    parsed = parse_lines(lines.dropDuplicates(["point_id"]))
     valid = parsed.where("valid").select("point_id", "dataset", "label", "feat_idx", "feat_val")
     rejected = parsed.where(~F.col("valid")).select("point_id", "dataset", "line")
     return valid, rejected
@@ -150,6 +149,7 @@ def pca_project(points: DataFrame, d: int, k: int = 5) -> DataFrame:
     train = t.where(F.col("dataset") == TRAIN)
     scaler = MinMaxScaler(inputCol="features", outputCol="scaled").fit(train)
     scaled = scaler.transform(t)
-    k = max(1, min(k, len(term_names(d))))
+    if k > len(term_names(d)):
+        raise ValueError(f"{len(term_names(d))} terms have no {k} components")
     pca = PCA(k=k, inputCol="scaled", outputCol="pca_v").fit(scaled.where(F.col("dataset") == TRAIN))
     return pca.transform(scaled).withColumn("components", vector_to_array("pca_v"))

@@ -19,17 +19,6 @@ ARRIVAL_ORDER = ("broker_ts", "kafka_partition", "kafka_offset")
 """Arrival order of records: broker time, then partition and offset."""
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores
-    (one large Parquet row group is read by one task) evenly over all cores
-    before the per-row JSON work.  Scans of large tables already have many
-    partitions and are left as they are."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def distinct_records(messages: DataFrame, copies: bool = False) -> DataFrame:
     """One row per record; repeated deliveries are identical and kept once.
 
@@ -65,8 +54,8 @@ def decode_records(messages: DataFrame, keep_payload: str = "rejected",
     the records twice compute the same shuffle.
     """
     positions = positions or SENSOR_POSITIONS
-    renamed = spread(messages).select("kafka_partition", "kafka_offset", "broker_ts",
-                                      F.col("msg_key").alias("site"), "payload")
+    renamed = messages.select("kafka_partition", "kafka_offset", "broker_ts",
+                              F.col("msg_key").alias("site"), "payload")
     decoded = decode(renamed, "payload", positions, keep=("payload",))
     code = F.when(F.col("status") == OK, 0).when(F.col("status") == MALFORMED, 1).otherwise(2)
     keys = [*RECORD_KEY, "site"]

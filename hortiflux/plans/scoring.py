@@ -164,17 +164,22 @@ def resolved_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_scored_batches(scored: DataFrame, path: str) -> None:
-    """Write scored rows as batches by UTC day of arrival, partitioned by
-    (batch, day).  Dynamic overwrite replaces only the batches written, so
-    writing a batch again leaves the table unchanged."""
-    (scored.withColumn("batch", utc_day(F.col("broker_ts"))).withColumn("day", utc_day(F.col("ts")))
+    """Write scored rows as batches by UTC day of arrival, in a few files each.
+
+    A batch that is written again is replaced as a whole, also where it has
+    fewer rows or days than before; other batches stay.  Rows are sorted by
+    site and time, so that a reader of one site and period skips most of them.
+    """
+    part = F.pmod(F.xxhash64("site", utc_day(F.col("ts"))), F.lit(8))
+    (scored.withColumn("batch", utc_day(F.col("broker_ts"))).repartition("batch", part)
+     .sortWithinPartitions("batch", "site", "ts")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch", "day").parquet(path))
+     .partitionBy("batch").parquet(path))
 
 
 def read_scored(spark: SparkSession, path: str) -> DataFrame:
     """The scored table as readers see it: one row per site and second."""
-    return resolve_scored(spark.read.parquet(path).drop("batch", "day")).select(
+    return resolve_scored(spark.read.parquet(path).drop("batch")).select(
         *store.SCORED_COLUMNS)
 
 

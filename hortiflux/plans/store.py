@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hortiflux import METRICS
-from hortiflux.functions.row_keys import row_key_millis
+from hortiflux.functions.row_keys import ROW_KEY_PATTERN, row_key_millis
 from hortiflux.operators import series, store
 from hortiflux.sources.tables import read_table
 
@@ -49,7 +49,7 @@ def _site_range(spark: SparkSession, tables_dir: str, site: str, start_ms: int,
     """
     c = cells(spark, tables_dir).where(F.col("row_key").startswith(f"{site}_"))
     ms = row_key_millis(F.col("row_key"))
-    key_site = F.regexp_extract(F.col("row_key"), r"^([\s\S]+)_([+-]?\d+)$", 1)
+    key_site = F.regexp_extract(F.col("row_key"), ROW_KEY_PATTERN, 1)
     cond = (key_site == F.lit(site)) & (ms >= F.lit(start_ms))
     if stop_ms is not None:
         cond = cond & (ms < F.lit(stop_ms))

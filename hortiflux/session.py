@@ -33,6 +33,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="hortiflux-")
         spark.conf.set(_CHECKPOINT_KEY, path)
         spark.sparkContext.setCheckpointDir(path)

@@ -50,11 +50,12 @@ def kafka_values(records: DataFrame, topic: str) -> DataFrame:
 
 def publish(records: DataFrame, out_dir: str) -> None:
     """Write keyed records (``msg_key, seq, payload``) to a folder, one
-    sub-folder per key, each key's records sorted by ``seq``."""
-    (records.repartition("msg_key").sortWithinPartitions("msg_key", "seq")
+    sub-folder per key.  A key's files, in the order of their names, hold its
+    records by ``seq``; a key with many records is written by several tasks."""
+    (records.repartitionByRange("msg_key", "seq").sortWithinPartitions("msg_key", "seq")
      .write.mode("overwrite").partitionBy("msg_key").parquet(out_dir))
 
 
 def read_published(spark: SparkSession, out_dir: str) -> DataFrame:
     """Records written by ``publish``."""
-    return spark.read.parquet(out_dir)
+    return spark.read.schema("seq bigint, payload string, msg_key string").parquet(out_dir)

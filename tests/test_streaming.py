@@ -1,13 +1,18 @@
 """Streams over growing folders equal their batch counterparts and survive restarts."""
 
+import datetime as dt
 import os
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from hortiflux.functions.event_time import parse_event_time
+from hortiflux.functions.row_keys import row_key_millis
 from hortiflux.operators import outliers, records, store
-from hortiflux.plans import topic
-from hortiflux.sources.tables import stream_table
+from hortiflux.plans import scoring, topic
+from hortiflux.sources.landing import file_number
+from hortiflux.sources.tables import SENSOR_MESSAGES, stream_table
 from hortiflux.streaming import jobs
 
 TRIGGER = {"availableNow": True}
@@ -113,3 +118,78 @@ def test_chart_serving_equal_batch(spark, small, scratch):
                                     by=("site", "day"), value_name="int_temp")
     assert got.count() == expected.count()
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
+
+
+def by_partition(small, folder):
+    """The topic as one file per topic partition: the first file ends days after the next begins."""
+    table = pq.read_table(f"{small}/sensor_messages.parquet")
+    os.makedirs(folder)
+    for n in sorted(set(table.column("kafka_partition").to_pylist())):
+        pq.write_table(table.filter(pc.equal(table.column("kafka_partition"), n)), f"{folder}/part-{n}.parquet")
+    return table
+
+
+def test_no_record_is_lost_when_partitions_lag(spark, small, scratch):
+    by_partition(small, f"{scratch}/src")
+    run(lambda t: jobs.start_stream_messages(
+        stream_table(spark, f"{scratch}/src", "sensor_messages", 1), f"{scratch}/out", f"{scratch}/ck", t))
+    expected = records.distinct_records(topic.messages(spark, small))
+    got = spark.read.parquet(f"{scratch}/out").select(*expected.columns)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0
+
+
+def message(offset, seconds, value, clock=None):
+    """An invented record that arrives ``seconds`` after noon."""
+    at = dt.datetime(2025, 4, 7, 12) + dt.timedelta(seconds=seconds)
+    text = clock or at.strftime("%Y-%m-%d %H:%M:%S")
+    payload = '{"record":{"sdata":[{"timestamp":"%s","sensors":[{"value":%s},{},{},{"value":%s},{"value":50}]}]}}' % (text, value, value)
+    return (0, offset, at, "f1g1", payload)
+
+
+def write_files(spark, folder, files):
+    """Each list of records as one Parquet file, in order."""
+    os.makedirs(folder, exist_ok=True)
+    for n, rows in enumerate(files):
+        arrow = spark.createDataFrame(rows, SENSOR_MESSAGES).toArrow()
+        pq.write_table(arrow, f"{folder}/part-{n}.parquet")
+        os.utime(f"{folder}/part-{n}.parquet", (1_700_000_000 + 60 * n,) * 2)
+
+
+def test_first_batch_without_readings(spark, scratch):
+    bad = [(0, 0, dt.datetime(2025, 4, 7), "f1g1", "{"), (0, 1, dt.datetime(2025, 4, 7), "f1g1", None)]
+    write_files(spark, f"{scratch}/src", [bad, [message(2, 0, 20.5)]])
+    source = lambda: stream_table(spark, f"{scratch}/src", "sensor_messages", 1)
+    run(lambda t: jobs.start_score_arrival_batches(source(), f"{scratch}/a", f"{scratch}/cka", t))
+    assert [r["int_temp"] for r in jobs.read_arrival_scores(spark, f"{scratch}/a").collect()] == [20.5]
+    run(lambda t: jobs.start_refresh_chart_serving(source(), f"{scratch}/c", f"{scratch}/ckc", t))
+    charts = jobs.read_chart_serving(spark, f"{scratch}/c").collect()
+    assert len(charts) == 1 and "20.5" in str(charts[0]["int_temp"])
+
+
+def test_wrong_clock_closes_no_window(spark, scratch):
+    wrong = message(0, 0, 20, clock="2099-01-01 00:00:00")
+    files = [[wrong, message(1, 1, 20)], [message(2, 3, 22), message(2, 3, 22)], [message(3, 120, 30)], [message(4, 121, 30)]]
+    write_files(spark, f"{scratch}/src", files)
+    source = lambda: stream_table(spark, f"{scratch}/src", "sensor_messages", 1)
+    run(lambda t: jobs.start_score_event_windows(source(), f"{scratch}/w", f"{scratch}/ckw", t))
+    closed = jobs.read_batches(spark, f"{scratch}/w").orderBy("kafka_offset").collect()
+    assert [(r["kafka_offset"], r["int_temp"], r["int_temp_flag"]) for r in closed] == [(1, 20.0, 0), (2, 22.0, 0)]
+    run(lambda t: jobs.start_ahead_readings(source(), f"{scratch}/x", f"{scratch}/ckx", t))
+    assert [r["kafka_offset"] for r in spark.read.parquet(f"{scratch}/x").collect()] == [0]
+
+
+def test_rewritten_batch_replaces_all_its_rows(spark, small, scratch):
+    rows = scoring.scored_for_store(spark, small).orderBy("ts").limit(300)
+    day = F.to_date("broker_ts")
+    first = rows.groupBy(day.alias("d")).count().orderBy(F.desc("count")).first()["d"]
+    batch = rows.where(day == F.lit(first))
+    scoring.write_scored_batches(batch, f"{scratch}/t")
+    scoring.write_scored_batches(batch.orderBy(F.desc("ts")).limit(1), f"{scratch}/t")
+    assert scoring.read_scored(spark, f"{scratch}/t").count() == 1
+
+
+def test_text_after_the_end_is_no_match(spark):
+    row = spark.createDataFrame([("2025-04-07 12:00:00\n", "f1g1_1000\n", "data_2\n")], "t string, k string, f string").select(
+        parse_event_time(F.col("t")), row_key_millis(F.col("k")), file_number(F.col("f"))).first()
+    assert list(row) == [None, None, None]
