@@ -248,7 +248,7 @@ def similar_components(docs: DataFrame, width: int = 3, percent: int = 90, key:
              .select(F.col("key").alias("a"), F.col("other_key").alias("b")).distinct())
     more = written(_verified(docs, pairs, width, percent, key), "links")
     if not more.isEmpty():
-        joined = connected_components(links.union(more))
+        joined = connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     grouped = (classes.join(joined, F.col("least") == F.col("node"), "left")
                .select("n", "first", "second", F.coalesce("component", "least").alias("component_id")))
     return texts.join(grouped, ["n", "first", "second"], "left").select(
