@@ -15,34 +15,52 @@ from pyspark.sql import functions as F
 from hortiflux import SENSOR_POSITIONS
 from hortiflux.functions.event_time import format_document_time, parse_event_time
 
-DOCUMENT_SCHEMA = (
-    "struct<record: struct<sdata: array<struct<"
-    "timestamp: variant, sensors: array<struct<value: double>>>>>>"
-)
-"""The fields read from a document.  ``timestamp`` stays a variant so that its
-JSON type can be checked; a ``value`` that is not a JSON number reads as NULL."""
+ENTRY = "struct<timestamp: variant, sensors: array<struct<value: double>>>"
+"""The fields read from an entry.  ``timestamp`` stays a variant so that its
+JSON type can be checked."""
 
-JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-"""Strict JSON: no single quotes, no bare NaN or Infinity."""
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+                "maxStringLen": "2147483647", "maxNumLen": "2147483647"}
+"""Strict JSON (no single quotes, no bare NaN or Infinity) of any length."""
 
-JSON_WHITESPACE = " \t\r\n"
+OK, MALFORMED, BAD_TIMESTAMP = "ok", "malformed", "bad_timestamp"
 
 
-def object_shaped(text: Column) -> Column:
-    """Whether the text, without surrounding JSON white space, starts with ``{``
-    and ends with ``}``.  The parser stops after the first complete value, so
-    this also rejects trailing text after an object."""
-    core = F.btrim(text, F.lit(JSON_WHITESPACE))
-    return core.startswith("{") & core.endswith("}")
+def single_object(text: Column, schema: str) -> Column:
+    """The fields of ``schema`` from a text that is exactly one JSON object, else NULL.
 
-OK, MALFORMED, BAD_TIMESTAMP = "ok", "malformed", "bad_timestamp"
+    The parser stops after the first complete value.  So the text is read as
+    the only element of an array that more JSON follows: anything after the
+    object is then a second element or an error.
+    """
+    whole = F.concat(F.lit('{"text":['), text, F.lit('],"read":true}'))
+    parsed = F.from_json(whole, f"struct<text: array<{schema}>, read: boolean>", JSON_OPTIONS)
+    return F.when(parsed["read"] & (F.size(parsed["text"]) == 1), F.get(parsed["text"], 0))
 
 
 def parse_document(payload: Column) -> Column:
     """The current entry ``record.sdata[0]`` of a payload, or NULL when the
-    payload is null, not one JSON object, or has no object there."""
-    doc = F.from_json(payload, DOCUMENT_SCHEMA, JSON_OPTIONS)
-    return F.when(object_shaped(payload), F.get(doc["record"]["sdata"], 0))
+    payload is null, not one JSON object, or has no object there.
+
+    One value of an unexpected type makes the parser give up its whole array;
+    see ``parse_tolerantly`` for those documents.
+    """
+    return F.get(single_object(payload, f"struct<record: struct<sdata: array<{ENTRY}>>>")["record"]["sdata"], 0)
+
+
+def parse_tolerantly(payload: Column) -> Column:
+    """Like ``parse_document``, but slower and judging every value alone: a later
+    entry or another sensor of an unexpected type changes nothing."""
+    first = F.get(single_object(payload, "struct<record: struct<sdata: array<variant>>>")["record"]["sdata"], 0)
+    entry = F.try_variant_get(first, "$", "struct<timestamp: variant, sensors: variant>")
+    sensors = F.try_variant_get(entry["sensors"], "$", "array<variant>")
+
+    def number(sensor: Column) -> Column:
+        value = F.try_variant_get(sensor, "$.value", "variant")
+        is_number = F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|DECIMAL)")
+        return F.struct(F.when(is_number, F.try_variant_get(value, "$", "double")).alias("value"))
+
+    return F.when(entry.isNotNull(), F.struct(entry["timestamp"].alias("timestamp"), F.transform(sensors, number).alias("sensors")))
 
 
 def raw_timestamp(current: Column) -> Column:
@@ -64,15 +82,6 @@ def sensor_value(current: Column, position: int) -> Column:
     return finite(F.get(current["sensors"], position)["value"])
 
 
-def status(current: Column, ts: Column) -> Column:
-    """``malformed``, ``bad_timestamp`` or ``ok``, in that order of precedence."""
-    return (
-        F.when(current.isNull(), F.lit(MALFORMED))
-        .when(ts.isNull(), F.lit(BAD_TIMESTAMP))
-        .otherwise(F.lit(OK))
-    )
-
-
 def decode(df: DataFrame, payload: str = "payload", positions: dict[str, int] | None = None,
            keep: tuple[str, ...] = ()) -> DataFrame:
     """Add ``status, raw_timestamp, ts`` and one column per metric to ``df``.
@@ -83,7 +92,9 @@ def decode(df: DataFrame, payload: str = "payload", positions: dict[str, int] |
     """
     positions = positions or SENSOR_POSITIONS
     base = [c for c in df.columns if c != payload or payload in keep]
-    step = df.select(*base, parse_document(F.col(payload)).alias("_doc"))
+    step = df.select(*base, F.col(payload).alias("_text"), parse_document(F.col(payload)).alias("_doc"))
+    incomplete = F.col("_text").isNotNull() & F.col("_doc")["sensors"].isNull()
+    step = step.select(*base, F.when(incomplete, parse_tolerantly(F.col("_text"))).otherwise(F.col("_doc")).alias("_doc"))
     step = step.select(
         *base, (F.col("_doc").isNull()).alias("_malformed"),
         raw_timestamp(F.col("_doc")).alias("raw_timestamp"),

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from hortiflux.functions.payload import decode, encode_document
+from hortiflux.sources.landing import is_json_object
 
 GOOD = ('{"record":{"device":"n1","sdata":[{"timestamp":"2015-09-04 12:23:48","sensors":'
         '[{"id":0,"value":18.5},{"value":1},{"value":2},{"value":24.0},{"value":61}]},'
@@ -37,6 +38,16 @@ CASES = [
     ("empty", "", "malformed", None),
     ("null", None, "malformed", None),
     ("trailing text", GOOD + " x", "malformed", None),
+    ("second object", GOOD + ' {"a":1}', "malformed", None),
+    ("second object after a comma", GOOD + ', {"a":1}', "malformed", None),
+    ("brackets that close early", GOOD + '], [{"a":1}', "malformed", None),
+    ("later entry not an object", GOOD.replace('"sensors":[]}]', '"sensors":[]}, 7]'), "ok", (18.5, 24.0, 61.0)),
+    ("one sensor not an object", doc(sensors='[{"value":1.5},7,null,{"value":2.5},{"value":3}]'), "ok", (1.5, 2.5, 3.0)),
+    ("texts beside a bad sensor", doc(sensors='[{"value":"1.5"},7,{"value":2},{"value":true},{"value":1e400}]'), "ok", (None, None, None)),
+    ("sensors not an array", doc(sensors='{"value":1}'), "ok", (None, None, None)),
+    ("entry is text", '{"record":{"sdata":["{}"]}}', "malformed", None),
+    ("repeated field", doc().replace('{"record"', '{"a":1,"a":2,"record"'), "ok", (1.5, 2.5, 3.0)),
+    ("time ends in a line break", doc(ts='"2015-09-04 12:23:48\\n"'), "bad_timestamp", None),
     ("array", "[1, 2]", "malformed", None),
     ("entry not object", '{"record":{"sdata":[5]}}', "malformed", None),
     ("no entries", '{"record":{"sdata":[]}}', "malformed", None),
@@ -68,3 +79,12 @@ def test_encode_round_trip(spark):
     for r in back.collect():
         assert r["status"] == "ok"
         assert (r["ts"], r["ext_temp"], r["int_temp"], r["int_hum"]) == (r["ts0"], r["e0"], r["i0"], r["h0"])
+
+
+def test_whole_files_are_single_objects(spark):
+    cases = [("{}", True), (' {"a": [1, {"b": null}]}\n', True), ('{"a":1,"a":2}', True), ('{"a":%s}' % ("9" * 1200), True),
+             ('{"a":"%s"}' % ("x" * 21_000_000), True), ('{"record":7}', True), ("{} {}", False), ("{},{}", False), ("[]", False),
+             ("", False), ("null", False), ("7", False), ('{"a":1', False), ("{'a':1}", False), (None, False)]
+    df = spark.createDataFrame(list(enumerate(c for c, _ in cases)), "i int, content string")
+    found = {r["i"]: r["ok"] for r in df.select("i", is_json_object(F.col("content")).alias("ok")).collect()}
+    assert [found[i] for i in range(len(cases))] == [ok for _, ok in cases]
