@@ -14,11 +14,12 @@ products; the elastic-net fit runs the iterative (OWL-QN) solver.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.feature import MinMaxScaler, PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hortiflux.sources.libsvm import parse_lines
@@ -99,26 +100,48 @@ class PolynomialFit:
         return self.model.transform(expanded)
 
     def save(self, path: str) -> None:
-        self.model.write().overwrite().save(path)
+        self.model.write().save(path)
 
 
 def fit(train: DataFrame, d: int, reg_param: float = 0.0, elastic_net: float = 0.0,
-        max_iter: int = 100, tol: float = 1e-6) -> PolynomialFit:
+        max_iter: int = 100, tol: float = 1e-6, solver: str = "auto") -> PolynomialFit:
     """Least squares with an intercept on the expanded training points.
 
     One distributed aggregation builds the normal equations (the terms' cross
     products); without a penalty they are solved exactly, and with an
     elastic-net penalty the standardised objective is minimised iteratively
     (OWL-QN) on those aggregated equations, without further passes over the
-    data.
+    data.  With more terms than the equations may have, or with ``solver``
+    "l-bfgs", the fit iterates over the data instead.
     """
-    solver = "normal"
     lr = LinearRegression(featuresCol="features", labelCol="label", predictionCol="prediction",
                           regParam=reg_param, elasticNetParam=elastic_net, solver=solver,
                           maxIter=max_iter, tol=tol, standardization=True, fitIntercept=True)
     return PolynomialFit(d, term_names(d), lr.fit(train))
 
 
+def convergence(train: DataFrame, d: int, max_iter: int = 100) -> DataFrame:
+    """Steps and objective (half the mean squared residual) of the unpenalised fit by
+    limited-memory BFGS, from coefficients 0 and the mean label on."""
+    history = fit(train, d, max_iter=max_iter, tol=1e-10, solver="l-bfgs").model.summary.objectiveHistory
+    scale = train.agg(F.coalesce(F.var_samp("label"), F.lit(0.0))).first()[0]  # the solver works on labels of unit variance
+    history = [float(v) * scale for v in history] or [0.0]
+    return train.sparkSession.createDataFrame(
+        [(len(history) - 1, history[0], history[-1], history)],
+        "iterations int, start_objective double, final_objective double, objective_history array<double>")
+
+
+def compare(predicted: dict[str, DataFrame]) -> DataFrame:
+    """Models ranked by their error on the points (label, prediction) each has predicted."""
+    errors = [m.agg(F.count("*").alias("n"), F.sum((F.col("label") - F.col("prediction")) ** 2).alias("squares"),
+                    F.var_pop("label").alias("variance")).withColumn("model", F.lit(name)) for name, m in predicted.items()]
+    scored = reduce(DataFrame.unionByName, errors).select(
+        "model", "n", F.sqrt(F.try_divide("squares", "n")).alias("rmse"),
+        (1 - F.try_divide("squares", F.col("variance") * F.col("n"))).alias("r2"))
+    rank = F.row_number().over(Window.orderBy("rmse", "model"))  # one row per model
+    return scored.withColumn("rank", F.when(F.col("n") > 0, rank))
+
+
 def residuals(predicted: DataFrame) -> DataFrame:
     return predicted.select("point_id", "label", "prediction",
                             (F.col("label") - F.col("prediction")).alias("residual"))

@@ -190,3 +190,25 @@ def score(readings: DataFrame, by: Sequence[str], metrics: Sequence[str] = METRI
 def zero_missing(readings: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     """Compatibility mode: a missing or non-numeric value reads as 0.0."""
     return readings.fillna(0.0, subset=list(metrics))
+
+
+def episodes(scored: DataFrame, by: Sequence[str], order: Sequence[str], metrics: Sequence[str] = METRICS) -> DataFrame:
+    """Maximal runs of consecutive readings flagged on the same side, numbered 1, 2, ...
+    per group and metric; ``scored`` has the parts of the flags (see ``with_flags``).
+
+    Only non-null values count as readings.  ``peak`` is the greatest value of a
+    high episode and the least of a low one.
+    """
+    sides = F.array(*[F.struct(
+        F.lit(m).alias("metric"), F.col(m).alias("value"),
+        F.when(F.col(f"{m}_high") == 1, "high").when(F.col(f"{m}_low") == 1, "low").alias("side")) for m in metrics])
+    values = scored.select(*by, *order, F.explode(sides).alias("m")).select(*by, *order, "m.*").where("value IS NOT NULL")
+    in_order = Window.partitionBy(*by, "metric").orderBy(*order)
+    begins = F.col("side").isNotNull() & ~F.col("side").eqNullSafe(F.col("before"))
+    runs = (values.withColumn("before", F.lag("side").over(in_order))
+            .withColumn("episode", F.sum(begins.cast("bigint")).over(in_order)).where("side IS NOT NULL"))
+    return runs.groupBy(*by, "metric", "episode", "side").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("n"),
+        F.max("value").alias("highest"), F.min("value").alias("lowest")).select(
+        *by, "metric", "episode", "side", "start_ts", "end_ts", "n",
+        F.when(F.col("side") == "high", F.col("highest")).otherwise(F.col("lowest")).alias("peak"))

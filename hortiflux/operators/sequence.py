@@ -16,23 +16,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hortiflux.sources.tables import stored
+
 _LOCAL_BITS = 33
 """``monotonically_increasing_id`` puts the partition index above bit 33 and the
 row's position within its partition below."""
 
 
 def dense_sequence(df: DataFrame, order: Sequence[str], name: str = "seq", start: int = 0,
-                   partition_by: Sequence[str] = (), num_partitions: int | None = None,
-                   persisted: list | None = None) -> DataFrame:
+                   partition_by: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
     """Number the rows ``start, start + 1, ...`` in ascending ``order``,
     restarting for each value of ``partition_by`` when given.
 
     ``order`` must identify rows within a key (no ties), which makes the
     numbering deterministic, so a recomputed task or a retried batch gets the
-    same numbers.  The range-partitioned rows are persisted so that the slice
-    sizes and the numbered rows come from one partitioning (range bounds are
-    sampled once); a lost block is recomputed from the same shuffle.  The
-    persisted frame is appended to ``persisted`` so the caller can release it.
+    same numbers.  The range-partitioned rows are written to the shared
+    storage, so that the slice sizes and the numbered rows come from one
+    partitioning (range bounds are sampled once).
     """
     keys = list(partition_by)
     full_order = [*keys, *order]
@@ -41,10 +41,8 @@ def dense_sequence(df: DataFrame, order: Sequence[str], name: str = "seq", start
     local = ranged.select(
         "*", F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mono"))
-    local = local.withColumn(
-        "_local", F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), _LOCAL_BITS)).persist()
-    if persisted is not None:
-        persisted.append(local)
+    local = stored(local.withColumn(
+        "_local", F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), _LOCAL_BITS)), "ordered")
     slices = local.groupBy("_part", *keys).agg(
         F.count(F.lit(1)).alias("_size"), F.min("_local").alias("_from"))
     earlier = (Window.partitionBy(*keys) if keys else Window).orderBy("_part").rowsBetween(

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hortiflux.operators.sequence import dense_sequence
+from hortiflux.session import new_run_dir
 from hortiflux.sources import landing
 from hortiflux.sources.tables import read_table
+from hortiflux.sources.topic import publish, read_published
 
 FILE_ORDER = ("file_number", "file_name")
 """Files of a folder in numeric order; equal numbers (data_07, data_7) by name."""
@@ -47,15 +49,17 @@ def replay_records(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def replay_sensor_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted landing documents as keyed topic records in file order."""
-    accepted, _ = replay_records(landing.classify_files(files(spark, tables_dir)))
-    return accepted
+    """Publish accepted landing documents as keyed records in file order and read
+    them back; rejects go to a quarantine folder beside them."""
+    run = new_run_dir(spark, "replay")
+    publish_files(landing.classify_files(files(spark, tables_dir)), f"{run}/topic", f"{run}/quarantine")
+    return read_published(spark, f"{run}/topic", "file_path string, file_number bigint").select(
+        "file_path", "msg_key", "seq", "file_number", "payload")
 
 
 def publish_files(classified: DataFrame, out_dir: str, quarantine_dir: str) -> None:
     """Write accepted records keyed by folder in seq order per key, and the
-    rejects to a quarantine folder."""
-    from hortiflux.sources.topic import publish
+    rejects with their reason, to two new folders."""
     accepted, rejected = replay_records(classified)
-    publish(accepted.select("msg_key", "seq", "payload"), out_dir)
-    rejected.write.mode("overwrite").parquet(quarantine_dir)
+    publish(accepted, out_dir)
+    rejected.write.parquet(quarantine_dir)

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hortiflux.models import regression as reg
-from hortiflux.sources.tables import read_table
+from hortiflux.models.site_fits import quadratic_fits
+from hortiflux.plans.topic import readings
+from hortiflux.session import new_run_dir
+from hortiflux.sources.tables import read_table, stored
 
 ELASTIC_NET_REG = 0.3
 ELASTIC_NET_MIX = 0.8
@@ -15,19 +18,22 @@ ELASTIC_NET_MIX = 0.8
 
 
 def points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid points, parsed once into a table that every pass of a fit reads."""
     valid, _ = reg.scan_points(read_table(spark, tables_dir, "labelled_points"))
-    return valid
+    return stored(valid, "points")
 
 
 def scan_libsvm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid LIBSVM lines as labelled sparse vectors, one per point_id."""
+    """Valid LIBSVM lines as labelled sparse vectors, one per point_id; rejected
+    lines go to a quarantine table."""
+    rejected_lines(spark, tables_dir)
     return points(spark, tables_dir)
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines that are neither blank, comments nor valid points."""
+    """Lines that are neither blank, comments nor valid points, from the quarantine table."""
     _, rejected = reg.scan_points(read_table(spark, tables_dir, "labelled_points"))
-    return rejected
+    return stored(rejected, "rejected-lines")
 
 
 def _expanded(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
@@ -99,26 +105,53 @@ def preview_rows(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame
 
 
 def historical_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predictions of the exact degree-2 fit for every valid point of either set."""
-    e, model = _fit(spark, tables_dir)
-    return model.predict(e).select("point_id", "dataset", "label", "prediction")
+    """Predictions of the exact degree-2 fit for every valid point of either set, from
+    the folder where the job also leaves its model, report and rejected lines."""
+    run = new_run_dir(spark, "regression")
+    run_historical_regression(spark, tables_dir, run)
+    return spark.read.parquet(f"{run}/predictions")
+
+
+def regression_convergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the degree-2 fit converges when solved step by step."""
+    e, d = _expanded(spark, tables_dir)
+    return reg.convergence(e.where(F.col("dataset") == reg.TRAIN), d)
+
+
+def compare_regression_models(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Exact, penalised and principal-component fits ranked by their error on the test points."""
+    e, d = _expanded(spark, tables_dir)
+    train, test = e.where(F.col("dataset") == reg.TRAIN), e.where(F.col("dataset") == reg.TEST)
+    projected = reg.pca_project(e.drop("x", "terms", "features"), d, k).select("dataset", "label", F.col("pca_v").alias("features"))
+    components = reg.fit(projected.where(F.col("dataset") == reg.TRAIN), d)
+    return reg.compare({
+        "least_squares": reg.fit(train, d).predict(test),
+        "elastic_net": reg.fit(train, d, reg_param=ELASTIC_NET_REG, elastic_net=ELASTIC_NET_MIX, max_iter=10_000, tol=1e-12).predict(test),
+        "components": components.predict(projected.where(F.col("dataset") == reg.TEST))})
+
+
+def site_temperature_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, how the inside temperature follows the outside one."""
+    return quadratic_fits(readings(spark, tables_dir), "site", "ext_temp", "int_temp")
 
 
 def run_historical_regression(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
-    """The full job: quarantine rejects, fit, save the model, write predictions
-    and return the report (coefficients, intercept, RMSE, R squared)."""
-    lines = read_table(spark, tables_dir, "labelled_points")
-    valid, rejected = reg.scan_points(lines)
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected_lines")
+    """The full job: quarantine rejects, fit, save the model, write predictions and
+    the report (coefficients, RMSE, R squared) to a new folder; returns the report."""
+    _, rejected = reg.scan_points(read_table(spark, tables_dir, "labelled_points"))
+    rejected.write.parquet(f"{out_dir}/rejected_lines")
+    valid = points(spark, tables_dir)
     d = reg.training_width(valid)
     e = reg.expand(valid, d)
     model = reg.fit(e.where(F.col("dataset") == reg.TRAIN), d)
     model.save(f"{out_dir}/model")
     predicted = model.predict(e)
-    predicted.select("point_id", "dataset", "label", "prediction").write.mode("overwrite").parquet(
+    predicted.select("point_id", "dataset", "label", "prediction").write.parquet(
         f"{out_dir}/predictions")
+    model.coefficients(spark).write.parquet(f"{out_dir}/coefficients")
     m = reg.metrics(reg.residuals(predicted.where(F.col("dataset") == reg.TRAIN))).first()
     coefficients = {r.term: r.coefficient for r in model.coefficients(spark).collect()}
+    spark.createDataFrame([m]).write.parquet(f"{out_dir}/metrics")
     return {"coefficients": coefficients, "rmse": m.rmse, "r2": m.r2, "n": m.n}
 
 

@@ -8,6 +8,8 @@ missing values, or summarise the scored rows.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from hortiflux.functions.row_keys import build_row_key
 from hortiflux.operators import outliers, records, series, store
 from hortiflux.plans.topic import messages, readings
 from hortiflux.session import new_run_dir
-from hortiflux.sources.tables import read_table
+from hortiflux.sources.tables import read_table, stored
+from hortiflux.sources.versions import read_parts, replace_parts
 
 FLAGS = [f"{m}_flag" for m in METRICS]
 MASKED = [f"{m}_masked" for m in METRICS]
@@ -43,10 +46,10 @@ def scored_daily(spark: SparkSession, tables_dir: str, k: float = outliers.DEFAU
 
 def score_daily_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag each reading outside mean +/- 1.5 sample deviations of its site and UTC day."""
-    s = scored_daily(spark, tables_dir)
-    return s.select(*records.RECORD_KEY, "site", "ts",
-                    build_row_key(F.col("site"), F.col("ts")).alias("row_key"),
-                    *METRICS, *FLAGS, *MASKED)
+    run = new_run_dir(spark, "daily-scores")
+    write_daily_scores(spark, tables_dir, f"{run}/scored").write.parquet(f"{run}/rejected")
+    return read_parts(spark, f"{run}/scored", "day").select(
+        *records.RECORD_KEY, "site", "ts", "row_key", *METRICS, *FLAGS, *MASKED)
 
 
 def score_missing_as_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,16 +174,28 @@ def write_scored_batches(scored: DataFrame, path: str) -> None:
     site and time, so that a reader of one site and period skips most of them.
     """
     part = F.pmod(F.xxhash64("site", utc_day(F.col("ts"))), F.lit(8))
-    (scored.withColumn("batch", utc_day(F.col("broker_ts"))).repartition("batch", part)
-     .sortWithinPartitions("batch", "site", "ts")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(path))
+    replace_parts(scored.withColumn("batch", utc_day(F.col("broker_ts"))).repartition("batch", part)
+                  .sortWithinPartitions("batch", "site", "ts"), path, "batch")
+
+
+def read_scored(spark: SparkSession, path: str, site: str | None = None,
+                start: datetime | None = None, stop: datetime | None = None) -> DataFrame:
+    """The scored table as readers see it: one row per site and second, of one
+    site and of start <= ts < stop where given."""
+    rows = read_parts(spark, path, "batch").drop("batch")
+    for bound, condition in ((site, F.col("site") == F.lit(site)), (start, F.col("ts") >= F.lit(start)), (stop, F.col("ts") < F.lit(stop))):
+        if bound is not None:
+            rows = rows.where(condition)
+    return resolve_scored(rows).select(*store.SCORED_COLUMNS)
 
 
-def read_scored(spark: SparkSession, path: str) -> DataFrame:
-    """The scored table as readers see it: one row per site and second."""
-    return resolve_scored(spark.read.parquet(path).drop("batch")).select(
-        *store.SCORED_COLUMNS)
+def scan_scored_range(spark: SparkSession, tables_dir: str, site: str = "f1g1",
+                      start: datetime = datetime(2025, 4, 8, tzinfo=timezone.utc),
+                      stop: datetime | None = datetime(2025, 4, 15, tzinfo=timezone.utc)) -> DataFrame:
+    """One site's rows of the stored scored table in a period, in time order."""
+    path = new_run_dir(spark, "scored")
+    write_scored_batches(scored_for_store(spark, tables_dir), path)
+    return read_scored(spark, path, site, start, stop).orderBy("ts")
 
 
 def upsert_scored_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,13 +209,13 @@ def upsert_scored_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_daily_scores(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
     """Score, write the scored rows partitioned by day (rerunning a day replaces
     that day), and return the count of rejected records per status."""
-    dec = records.decode_records(messages(spark, tables_dir), keep_payload="none")
+    dec = records.decode_records(messages(spark, tables_dir), keep_payload="none", keep_raw_timestamp=False)
+    dec = stored(dec.select(*records.RECORD_KEY, "broker_ts", "site", "status", "ts", *METRICS), "decoded")
     r = outliers.with_day(records.readings(dec))
     s = outliers.score(r, by=("site", "day"))
-    (s.select("day", *records.RECORD_KEY, "site", "ts",
-              build_row_key(F.col("site"), F.col("ts")).alias("row_key"), *METRICS, *FLAGS, *MASKED)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
+    rows = s.select("day", *records.RECORD_KEY, "site", "ts",
+                    build_row_key(F.col("site"), F.col("ts")).alias("row_key"), *METRICS, *FLAGS, *MASKED)
+    replace_parts(rows.repartition("day", F.pmod(F.xxhash64("site"), F.lit(8))), path, "day")
     return dec.where(F.col("status") != "ok").groupBy("status").count()
 
 
@@ -247,6 +262,11 @@ def outlier_counts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.sum(f"{m}_flag").cast("bigint").alias(f"{m}_outliers") for m in METRICS])
 
 
+def outlier_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of too high or too low readings per site, day and metric."""
+    return outliers.episodes(scored_daily(spark, tables_dir, parts=True), by=("site", "day"), order=("ts", *records.ARRIVAL_ORDER))
+
+
 def top_outlier_sites(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
     """The sites with the highest share of readings flagged on any metric."""
     s = scored_daily(spark, tables_dir)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from hortiflux import METRICS
 from hortiflux.functions.row_keys import ROW_KEY_PATTERN, row_key_millis
 from hortiflux.operators import series, store
+from hortiflux.session import new_run_dir
 from hortiflux.sources.tables import read_table
+from hortiflux.sources.versions import read_parts, replace_parts
 
 DEFAULT_SITE = "f1g1"
 DEFAULT_START_MS = 1_744_070_400_000
@@ -71,16 +73,17 @@ def scan_key_range(spark: SparkSession, tables_dir: str, site: str = DEFAULT_SIT
 
 
 def import_store_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Legacy rows migrated to the typed scored layout."""
-    return store.import_cells(decode_cells(spark, tables_dir))
+    """Legacy rows migrated to the typed scored layout, from the table that this job writes."""
+    run = new_run_dir(spark, "imported")
+    write_imported(spark, tables_dir, f"{run}/scored").write.parquet(f"{run}/skipped_keys")
+    return read_parts(spark, f"{run}/scored", "day").drop("day")
 
 
 def write_imported(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
-    """Write imported rows to a scored table partitioned by UTC day and return
+    """Write imported rows to a scored table, replacing the UTC days they touch, and return
     the malformed keys that were skipped."""
-    imported = import_store_cells(spark, tables_dir)
-    (imported.withColumn("day", F.to_date("ts")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    imported = store.import_cells(decode_cells(spark, tables_dir)).withColumn("day", F.to_date("ts"))
+    replace_parts(imported.repartition("day", F.pmod(F.xxhash64("site"), F.lit(8))), path, "day")
     keys = store.split_keys(cells(spark, tables_dir))
     return keys.where(F.col("ts").isNull()).select("row_key")
 
@@ -105,7 +108,7 @@ def chart_site_series(spark: SparkSession, tables_dir: str, site: str = DEFAULT_
 
 def scored_from_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Imported legacy rows in the scored-table column order (for charts)."""
-    i = import_store_cells(spark, tables_dir)
+    i = store.import_cells(decode_cells(spark, tables_dir))
     return i.select("site", "ts", "row_key", *METRICS,
                     *[f"{m}_flag" for m in METRICS], *[f"{m}_masked" for m in METRICS])
 

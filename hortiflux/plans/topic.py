@@ -15,7 +15,9 @@ from hortiflux.functions.payload import BAD_TIMESTAMP, MALFORMED, OK, encode_doc
 from hortiflux.functions.row_keys import build_row_key as row_key_expr
 from hortiflux.operators import records
 from hortiflux.operators.sequence import dense_sequence
-from hortiflux.sources.tables import read_table
+from hortiflux.session import new_run_dir
+from hortiflux.sources.tables import read_table, stored
+from hortiflux.sources.topic import publish, read_published
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,14 +54,10 @@ def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records that cannot be scored, with reason and raw payload."""
-    return records.rejects(decoded(spark, tables_dir, keep_payload="rejected", keep_raw_timestamp=False))
-
-
-def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Write rejects to a table partitioned by reason (replacing the reasons written)."""
-    (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("reason").parquet(path))
+    """Records that cannot be scored, with reason and raw payload, from the
+    quarantine table (partitioned by reason) that this job writes."""
+    rejected = records.rejects(decoded(spark, tables_dir, keep_payload="rejected", keep_raw_timestamp=False))
+    return stored(rejected, "quarantine", "reason")
 
 
 def message_quality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,6 +124,27 @@ def clean_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return numbered.select("msg_key", "seq", *records.RECORD_KEY, "payload")
 
 
+def publish_clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the clean records, keyed by site and in order, and read them back."""
+    path = new_run_dir(spark, "clean-topic")
+    publish(clean_records(spark, tables_dir), path)
+    return read_published(spark, path, "kafka_partition int, kafka_offset bigint").select(
+        "msg_key", "seq", *records.RECORD_KEY, "payload")
+
+
+def read_local_times(spark: SparkSession, tables_dir: str, zone: str = "Europe/Paris") -> DataFrame:
+    """Readings of sensors whose clocks show local time: instant, row key and chart time.
+
+    A time that occurs twice, when clocks go back, is the earlier instant; one
+    that clocks skip has none.
+    """
+    shown = F.col("ts")
+    instant = F.to_utc_timestamp(shown, zone)
+    r = readings(spark, tables_dir).select(*records.RECORD_KEY, "site", F.when(F.from_utc_timestamp(instant, zone) == shown, instant).alias("ts"))
+    return r.select("*", row_key_expr(F.col("site"), F.col("ts")).alias("row_key"),
+                    format_chart_time(F.from_utc_timestamp("ts", zone)).alias("chart_time"))
+
+
 def orphan_site_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sites that send but are not listed, and listed sites that never send."""
     keys = records.distinct_records(messages(spark, tables_dir).select(

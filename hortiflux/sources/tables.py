@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from hortiflux.session import use_utc
+from hortiflux.session import new_run_dir, use_utc
 
 SENSOR_MESSAGES = T.StructType([
     T.StructField("kafka_partition", T.IntegerType()),
@@ -95,3 +95,11 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
         return reader.parquet(path)
     folder, _, file_name = path.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", file_name).parquet(folder or "/")
+
+
+def stored(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
+    """Write ``df`` to a new folder in the shared storage and read it back, so that
+    later steps start from files that outlive any executor."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)

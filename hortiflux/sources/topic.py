@@ -42,20 +42,21 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 def kafka_values(records: DataFrame, topic: str) -> DataFrame:
     """Keyed records as the ``topic, key, value`` columns Kafka's sink writes,
-    one partition per key and in ``seq`` order within it."""
-    return (records.repartition("msg_key").sortWithinPartitions("msg_key", "seq")
+    in ``seq`` order per key within each task."""
+    return (records.repartitionByRange("msg_key", "seq").sortWithinPartitions("msg_key", "seq")
             .select(F.lit(topic).alias("topic"), F.col("msg_key").alias("key"),
                     F.col("payload").alias("value")))
 
 
 def publish(records: DataFrame, out_dir: str) -> None:
-    """Write keyed records (``msg_key, seq, payload``) to a folder, one
+    """Write keyed records (``msg_key, seq, payload`` and more) to a new folder, one
     sub-folder per key.  A key's files, in the order of their names, hold its
     records by ``seq``; a key with many records is written by several tasks."""
     (records.repartitionByRange("msg_key", "seq").sortWithinPartitions("msg_key", "seq")
-     .write.mode("overwrite").partitionBy("msg_key").parquet(out_dir))
+     .write.partitionBy("msg_key").parquet(out_dir))
 
 
-def read_published(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Records written by ``publish``."""
-    return spark.read.schema("seq bigint, payload string, msg_key string").parquet(out_dir)
+def read_published(spark: SparkSession, out_dir: str, more: str = "") -> DataFrame:
+    """Records written by ``publish``; ``more`` declares further columns."""
+    schema = "seq bigint, payload string, msg_key string" + (f", {more}" if more else "")
+    return spark.read.schema(schema).parquet(out_dir)

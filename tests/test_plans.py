@@ -27,5 +27,5 @@ def test_site_scan_pushes_prefix_filter(spark, small):
 
 
 def test_flagship_reads_only_needed_columns(spark, small):
-    text = plan_text(scoring.score_daily_outliers(spark, small))
+    text = plan_text(scoring.flag_outliers(spark, small))
     assert "ReadSchema: struct<kafka_partition:int,kafka_offset:bigint,msg_key:string,payload:string>" in text
