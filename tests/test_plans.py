@@ -5,7 +5,7 @@ import pytest
 from hortiflux.plans import coverage, scoring, store, topic
 
 BATCH_JOBS = [topic.decode_payloads, topic.extract_readings, topic.message_quality_daily,
-              scoring.score_daily_outliers, scoring.score_ten_second_windows,
+              scoring.flag_outliers, scoring.score_ten_second_windows,
               scoring.sliding_window_outliers, scoring.chart_payload, coverage.site_day_coverage,
               store.decode_cells, store.chart_site_series, topic.assign_sequence]
 
