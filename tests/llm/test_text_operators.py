@@ -132,7 +132,10 @@ def test_mix_reaches_capped_targets(spark, odd_docs):
 def test_language_of_single_and_mixed_texts(spark, odd_docs):
     words = {"en": "the cat and dog went with this house there that".split(), "de": "der Hund und nicht die Katze ist schön über".split()}
     rng = random.Random(1)
-    text = lambda lang, n: " ".join(rng.choices(words[lang], k=n))
+
+    def text(lang, n):
+        return " ".join(rng.choices(words[lang], k=n))
+
     labelled = spark.createDataFrame([(text(x, 40), x) for x in ("en", "de") for _ in range(40)], "text string, lang string")
     model = language.fit_languages(labelled)
     mixed = spark.createDataFrame([(1, text("en", 60) + " " + text("de", 30)), (2, text("de", 9))], "doc_id long, text string")
