@@ -1,6 +1,7 @@
 """Streams over growing folders equal their batch counterparts and survive restarts."""
 
 import datetime as dt
+import glob
 import os
 
 import pyarrow.compute as pc
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from hortiflux.functions.event_time import parse_event_time
 from hortiflux.functions.row_keys import row_key_millis
 from hortiflux.operators import outliers, records, store
-from hortiflux.plans import scoring, topic
+from hortiflux.plans import documents, scoring, topic
+from hortiflux.sources import landing
 from hortiflux.sources.landing import file_number
 from hortiflux.sources.tables import SENSOR_MESSAGES, stream_table
 from hortiflux.streaming import jobs
@@ -179,6 +181,41 @@ def test_wrong_clock_closes_no_window(spark, scratch):
     assert [r["kafka_offset"] for r in spark.read.parquet(f"{scratch}/x").collect()] == [0]
 
 
+def test_landed_files_are_published_once_in_order(spark, scratch):
+    """Invented documents in real folders; one lands after a restart."""
+    def land(path, content):
+        os.makedirs(f"{scratch}/in/{os.path.dirname(path)}", exist_ok=True)
+        with open(f"{scratch}/in/{path}", "w") as file:
+            file.write(content)
+
+    def names(folder, column):
+        tables = [pq.read_table(p) for p in sorted(glob.glob(f"{scratch}/work/{folder}/*.parquet"))]
+        return [os.path.basename(p) for t in tables for p in t.column(column).to_pylist()]
+
+    start = lambda t: jobs.start_stream_landing_files(
+        landing.stream_landing(spark, f"{scratch}/in"), f"{scratch}/work", f"{scratch}/ck", t)
+    land("f1g1/data_10", '{"record": {"n": 10}}')
+    land("f1g1/data_2", '{\n "record": {"n": "ä"}}\n')
+    land("f1g1/data_3.tmp", "{}")
+    land("f2g1/data_1", '{"record"')
+    run(start)
+    land("f1g1/data_1", '{"record": {}}')
+    run(start)
+    assert names("topic/batch_id=0", "file_path") == ["data_2", "data_10"]
+    assert sorted(names("quarantine/batch_id=0", "file_path")) == ["data_1", "data_3.tmp"]
+    got = {os.path.basename(r["file_path"]): (r["msg_key"], r["payload"]) for r in jobs.read_landed(spark, f"{scratch}/work").collect()}
+    assert got == {"data_10": ("f1g1", '{"record": {"n": 10}}'), "data_2": ("f1g1", '{\n "record": {"n": "ä"}}\n'),
+                   "data_1": ("f1g1", '{"record": {}}')}
+
+
+def test_landing_stream_publishes_what_a_replay_does(spark, small):
+    columns = ["file_path", "msg_key", "payload"]
+    got = jobs.stream_landing_files(spark, small).select(columns)
+    expected = documents.replay_sensor_files(spark, small).select(columns)
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected).count() == 0
+
+
 def test_rewritten_batch_replaces_all_its_rows(spark, small, scratch):
     rows = scoring.scored_for_store(spark, small).orderBy("ts").limit(300)
     day = F.to_date("broker_ts")
