@@ -194,6 +194,21 @@ def test_personal_data_in_other_notations(spark, odd_docs):
     assert personal_data.fit_detector(odd_docs.limit(0)) is None
 
 
+def redact_all(spark, texts):
+    """``texts`` redacted by a detector that learned from invented strict cases."""
+    rng = random.Random(4)
+    known = [(k, f"call +1 (555) {rng.randrange(200, 999)}-{rng.randrange(1000, 9999)} or mail a{k}@host.example about it") for k in range(300)]
+    model = personal_data.fit_detector(spark.createDataFrame(known, "doc_id long, text string"))
+    docs = spark.createDataFrame([(k, f"then they read {t} and went home") for k, t in enumerate(texts)], "doc_id long, text string")
+    return [r["text"][len("then they read "):-len(" and went home")] for r in personal_data.redact_documents(docs, model).orderBy("doc_id").collect()]
+
+
+def test_numbers_and_times_stay_whole(spark):
+    """These pass the checks of phone or card numbers and addresses, but are none."""
+    texts = ["1999 2000 2001", "1999 2000 2001 2002 2003", "open (at) 7.30", "1 234 567 890 EUR", "12 345 67 890 12 33", "part 4711-0815-123", "2021-03-04 12:30"]
+    assert redact_all(spark, texts) == texts
+
+
 def test_scores_equal_counts_and_known_text_scores_higher(spark, small, odd_docs):
     docs = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").union(odd_docs.where("doc_id < 4").select(F.col("doc_id") + 10**9, "text"))
     train = F.col("doc_id") % 5 != 0
