@@ -209,6 +209,13 @@ def test_numbers_and_times_stay_whole(spark):
     assert redact_all(spark, texts) == texts
 
 
+def test_national_notations_are_found(spark):
+    """All addresses and numbers are invented."""
+    numbers = ["06 12 34 56 78", "030 1234567", "612 34 56 78", "0612345678"]
+    cards = ["4111.1111.1111.1111", "3782_822463_10005"]
+    assert redact_all(spark, [*numbers, *cards, "anna at host dot org"]) == ["[phone]"] * 4 + ["[card]"] * 2 + ["[email]"]
+
+
 def test_scores_equal_counts_and_known_text_scores_higher(spark, small, odd_docs):
     docs = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").union(odd_docs.where("doc_id < 4").select(F.col("doc_id") + 10**9, "text"))
     train = F.col("doc_id") % 5 != 0
