@@ -15,17 +15,28 @@ from hortiflux.llm.storage import written
 from hortiflux.sources.tables import table_path
 
 
+ROW = "document_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number per row, stored so that it stays the same; doc_id may be null or repeated."""
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a language (no letters) and fill in missing language labels."""
     return language.keep_identified(docs, language.fit_languages(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group connected by a Jaccard
-    similarity of 0.8 or more on 5-word shingles; of repeated ids, one row."""
-    groups = shingle_join.similar_components(docs, width=5, percent=80)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the smallest id (null last) of every group connected by a
+    Jaccard similarity of 0.8 or more on 5-word shingles, whatever ids the others have."""
+    numbered = _numbered(docs)
+    groups = shingle_join.similar_components(numbered, width=5, percent=80, key=ROW).select(ROW, "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    kept = (numbered.select(ROW, "doc_id").join(groups, ROW)
+            .groupBy("component_id").agg(F.min(order)[ROW].alias(ROW)).select(ROW))
+    return numbered.join(kept, ROW).select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,8 +47,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that every source comes near its share of all words."""
-    copies = mixing.mix_sources(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("mixed_copies")).where("mixed_copies > 0")
-    repeated = docs.join(copies, "doc_id").withColumn("mixed_copy", F.explode(F.sequence(F.lit(1), "mixed_copies")))
+    numbered = _numbered(docs)
+    copies = mixing.mix_sources(numbered, key=ROW).select(ROW, F.col("copies").cast("int").alias("mixed_copies")).where("mixed_copies > 0")
+    repeated = numbered.join(copies, ROW).withColumn("mixed_copy", F.explode(F.sequence(F.lit(1), "mixed_copies")))
     return repeated.select(docs.columns)
 
 
