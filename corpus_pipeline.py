@@ -24,7 +24,7 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a language (no letters) and fill in missing language labels."""
+    """Drop documents without a language (no letters) and label the others by their text."""
     return language.keep_identified(docs, language.fit_languages(docs))
 
 

@@ -174,7 +174,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, lang: str = "lang") -> DataFrame:
-    """The rows of ``docs`` whose text has a language, with all columns; a null ``lang`` is filled in."""
+    """The rows of ``docs`` whose text has a language, with all columns; ``lang`` becomes the inferred language.
+
+    Given labels only teach the model, so wrong ones are corrected; without any
+    learned language they stay.
+    """
     has_letter = F.regexp_like("text", F.lit(_HAS_LETTER))
     at, text_at = docs.columns.index(lang), docs.columns.index("text")
 
@@ -182,8 +186,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, lang: str = "lang") -
         for batch in slices(batches):
             best = infer_shares(model, batch.column(text_at).to_pylist()).argmax(axis=1)
             columns = list(batch.columns)
-            columns[at] = pa.array([own if own is not None else model.languages[k]
-                                    for own, k in zip(columns[at].to_pylist(), best)], pa.string())
+            columns[at] = pa.array([model.languages[k] for k in best], pa.string())
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
     kept = docs.where(has_letter)

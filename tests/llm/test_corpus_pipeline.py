@@ -5,6 +5,14 @@ import corpus_pipeline
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int"
 
 
+def test_wrong_and_missing_languages_are_corrected(spark):
+    english, german = "the cat and the dog went to the sea", "der Hund und die Katze gingen an das Meer"
+    rows = [(k, f"{(english, german)[k % 2]} {'abc'[k % 3]}", ("en", "de")[k % 2], "s", 40) for k in range(60)]
+    rows += [(90, english, "de", "s", 40), (91, german, None, "s", 40), (92, "12 34", "en", "s", 5)]
+    found = {r["doc_id"]: r["lang"] for r in corpus_pipeline.identify_language(spark, spark.createDataFrame(rows, SCHEMA), "").collect()}
+    assert found == {k: ("en", "de")[k % 2] for k in [*range(60), 90, 91]}
+
+
 def test_texts_without_own_id_are_kept(spark):
     texts = {k: " ".join(f"{k}{n}" for n in range(12)) for k in "abcdef"}
     ids = {"a": [None], "b": [None, 4], "c": [7], "d": [7], "e": [9, 2, None], "f": [None]}
