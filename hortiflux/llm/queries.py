@@ -7,11 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hortiflux.llm import binary_codes, block_search, language, mixing, packing, personal_data, severity, shingle_join, text_scoring, url_rules
+from hortiflux.llm import best_fit, binary_codes, block_search, language, mixing, packing, personal_data, severity, shingle_join, text_scoring, url_rules
 from hortiflux.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+CLOSING_ID = 0
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
@@ -95,3 +96,8 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents connected by a Jaccard similarity of 0.9 or more on 3-word shingles."""
     return shingle_join.similar_components(_table(spark, tables_dir, "documents"), width=3, percent=90)
+
+
+def whole_documents_packed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place documents whole in as few sequences of 2,048 tokens as best fit finds."""
+    return best_fit.pack_whole_documents(_table(spark, tables_dir, "documents"), tokenizer_path(), CLOSING_ID)

@@ -59,8 +59,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of all rows in order, and the offsets of each row's words."""
+def hashed_words(column: pa.Array, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of all rows in order, and the offsets of each row's words.
+
+    Without ``fold_case``, letters A-Z keep their case.
+    """
     data, offsets = text_bytes(column)
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
@@ -79,7 +82,7 @@ def hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         end = starts[last] if last < len(starts) else len(data)
         if last == len(starts) - 1 and len(data) - begin <= _PIECE:
             last, end = len(starts), len(data)
-        piece = _LOWER[data[begin:end]].astype(np.uint64) + np.uint64(1)
+        piece = (_LOWER[data[begin:end]] if fold_case else data[begin:end]).astype(np.uint64) + np.uint64(1)
         piece[space[begin:end]] = 0
         hashes[first:last] = _hash_piece(piece, starts[first:last] - begin)
         first = last
