@@ -188,7 +188,7 @@ def plan_repairs(turns: DataFrame) -> DataFrame:
     mark).  Blank and duplicate turns are deleted; a truncated one that stays
     costs 1.  Keeping costs 0, renaming 2, deleting 3 and inserting 2.
 
-    Per block: conv_id, block, members (turns with their codes), cost, audit
+    Turns without a conv_id take no part.  Per block: conv_id, block, members (turns with their codes), cost, audit
     (initials of the edits in order) and turns (what remains).  Texts stay out:
     equal turns of one number are counted first, so copies meet in no single task.
     """
