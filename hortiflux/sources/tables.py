@@ -60,6 +60,7 @@ GREENHOUSES = T.StructType([
 
 SCHEMAS = {
     "sensor_messages": SENSOR_MESSAGES,
+    "live_messages": SENSOR_MESSAGES,
     "sensor_files": SENSOR_FILES,
     "store_cells": STORE_CELLS,
     "labelled_points": LABELLED_POINTS,
