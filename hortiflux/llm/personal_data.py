@@ -61,8 +61,8 @@ def _is_valid(kind: str, span: str) -> bool:
     if kind == "email":
         return True
     if kind == "ip":
-        parts = re.findall(r"[0-9]+", span)
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts)
+        parts = [p.lstrip("0") for p in re.findall(r"[0-9]+", span)]  # int() refuses thousands of digits
+        return all(len(p) <= 3 and int(p or 0) <= 255 for p in parts)
     digits = "".join(_DIGIT.findall(span))
     return 12 <= len(digits) <= 19 and _luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
 

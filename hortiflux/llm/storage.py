@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hortiflux.session import new_run_dir
 
@@ -16,3 +17,26 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def numbered(df: DataFrame, number: str) -> DataFrame:
+    """``df`` with a unique number per row that stays the same however often it is read.
+
+    A table as read from Parquet files is not written again: its rows are
+    numbered by their file and place.  Any other DataFrame is written first.
+    """
+    if df._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation":
+        return written(df.withColumn(number, F.monotonically_increasing_id()), "numbered")
+    path, file, place = (free_name(df, n) for n in ("row_path", "row_file", "row_place"))
+    placed = df.select("*", F.col("_metadata.file_path").alias(path), F.col("_metadata.row_index").alias(place))
+    files = sorted(r[0] for r in placed.select(path).distinct().collect())
+    listed = df.sparkSession.createDataFrame(list(enumerate(files)), f"{file} bigint, {path} string")
+    return placed.join(listed, path).select(*df.columns, (F.shiftleft(file, 36) + F.col(place)).alias(number))

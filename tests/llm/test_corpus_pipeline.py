@@ -1,6 +1,8 @@
 """Stages of the corpus pipeline on documents whose ids are missing or repeated."""
 
 import corpus_pipeline
+from hortiflux.llm.personal_data import sure_spans
+from hortiflux.llm.storage import numbered
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int"
 
@@ -23,3 +25,26 @@ def test_texts_without_own_id_are_kept(spark):
     assert found == {(None, "a"), (4, "b"), (7, "c"), (7, "d"), (2, "e"), (None, "f")} and kept.count() == 6
     mixed = corpus_pipeline.mix_sources(spark, kept, "")
     assert sorted(r["text"][0] for r in mixed.collect()) == list("abcdef")
+
+
+def test_stored_rows_keep_their_numbers(spark, scratch):
+    docs = spark.range(500).selectExpr("id % 7 AS doc_id", "'t' AS text", "0 AS row_path").repartition(6)
+    docs.write.parquet(f"{scratch}/docs")
+    stored = spark.read.parquet(f"{scratch}/docs")
+    for table in (stored, stored.where("doc_id > 0"), docs):
+        rows = numbered(table, "number")
+        first = {r["number"]: r["doc_id"] for r in rows.collect()}
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "200b")
+        assert {r["number"]: r["doc_id"] for r in rows.select("number", "doc_id").collect()} == first
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert len(first) == table.count() and rows.columns == [*table.columns, "number"]
+
+
+def test_columns_named_like_the_pipelines_own(spark):
+    docs = spark.createDataFrame([(1, "one two three", "en", "s", 13, 5, "x")], SCHEMA + ", document_row int, mixed_copies string")
+    for stage in (corpus_pipeline.drop_near_copies, corpus_pipeline.mix_sources):
+        assert [tuple(r) for r in stage(spark, docs, "").collect()] == [tuple(r) for r in docs.collect()]
+
+
+def test_numbers_of_thousands_of_digits():
+    assert sure_spans("0" * 5000 + ".1.1.1") == [(0, 1, 5006)]
