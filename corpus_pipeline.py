@@ -11,18 +11,10 @@ from pyspark.sql import functions as F
 
 from hortiflux.llm import language, mixing, packing, personal_data, shingle_join
 from hortiflux.llm.queries import END_ID, tokenizer_path
-from hortiflux.llm.storage import written
+from hortiflux.llm.storage import free_name, numbered, written
 from hortiflux.sources.tables import table_path
 
 
-ROW = "document_row"
-
-
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique number per row, stored so that it stays the same; doc_id may be null or repeated."""
-    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
-
-
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a language (no letters) and label the others by their text."""
     return language.keep_identified(docs, language.fit_languages(docs))
@@ -31,12 +23,13 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id (null last) of every group connected by a
     Jaccard similarity of 0.8 or more on 5-word shingles, whatever ids the others have."""
-    numbered = _numbered(docs)
-    groups = shingle_join.similar_components(numbered, width=5, percent=80, key=ROW).select(ROW, "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
-    kept = (numbered.select(ROW, "doc_id").join(groups, ROW)
-            .groupBy("component_id").agg(F.min(order)[ROW].alias(ROW)).select(ROW))
-    return numbered.join(kept, ROW).select(docs.columns)
+    row = free_name(docs, "document_row")  # doc_id may be null or repeated
+    rows = numbered(docs, row)
+    groups = shingle_join.similar_components(rows, width=5, percent=80, key=row).select(row, "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    kept = (rows.select(row, "doc_id").join(groups, row)
+            .groupBy("component_id").agg(F.min(order)[row].alias(row)).select(row))
+    return rows.join(kept, row).select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,10 +40,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that every source comes near its share of all words."""
-    numbered = _numbered(docs)
-    copies = mixing.mix_sources(numbered, key=ROW).select(ROW, F.col("copies").cast("int").alias("mixed_copies")).where("mixed_copies > 0")
-    repeated = numbered.join(copies, ROW).withColumn("mixed_copy", F.explode(F.sequence(F.lit(1), "mixed_copies")))
-    return repeated.select(docs.columns)
+    row, times, copy = (free_name(docs, name) for name in ("document_row", "mixed_copies", "mixed_copy"))
+    rows = numbered(docs, row)
+    copies = mixing.mix_sources(rows, key=row).select(row, F.col("copies").cast("int").alias(times)).where(F.col(times) > 0)
+    return rows.join(copies, row).withColumn(copy, F.explode(F.sequence(F.lit(1), times))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
