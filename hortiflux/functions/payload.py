@@ -31,11 +31,15 @@ def single_object(text: Column, schema: str) -> Column:
 
     The parser stops after the first complete value.  So the text is read as
     the only element of an array that more JSON follows: anything after the
-    object is then a second element or an error.
+    object is then a second element or an error.  A text that closes that array
+    itself, and goes on with a member of its own, must also parse as a member's
+    value, which no such text does.
     """
     whole = F.concat(F.lit('{"text":['), text, F.lit('],"read":true}'))
     parsed = F.from_json(whole, f"struct<text: array<{schema}>, read: boolean>", JSON_OPTIONS)
-    return F.when(parsed["read"] & (F.size(parsed["text"]) == 1), F.get(parsed["text"], 0))
+    member = F.from_json(F.concat(F.lit('{"text":'), text, F.lit(',"read":true}')), "struct<read: boolean>", JSON_OPTIONS)
+    alone = F.when(text.rlike(r'\]\s*,\s*"'), member["read"]).otherwise(True)
+    return F.when(parsed["read"] & (F.size(parsed["text"]) == 1) & alone, F.get(parsed["text"], 0))
 
 
 def parse_document(payload: Column) -> Column:

@@ -12,9 +12,8 @@ ROW_KEY_PATTERN = r"^([\s\S]+)_([+-]?\d+)\z"
 """A non-empty site, an underscore, and a signed decimal number of milliseconds.
 The site is everything before the last underscore."""
 
-_MIN_MS = -62_135_596_800_000
-_MAX_MS = 253_402_300_799_999
-"""Milliseconds of 0001-01-01 and 9999-12-31T23:59:59.999, the representable range."""
+_MOST_MS = 9_223_372_036_854_775
+"""Most milliseconds from 1970 that a timestamp can hold, some 292,000 years."""
 
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 """A plain decimal number with an optional exponent (no hex, suffixes or words)."""
@@ -29,7 +28,7 @@ def row_key_millis(key: Column) -> Column:
     """Epoch milliseconds of a well-formed key, else NULL."""
     ms = F.regexp_extract(key, ROW_KEY_PATTERN, 2)
     value = F.when(key.rlike(ROW_KEY_PATTERN), ms.try_cast("bigint"))
-    return F.when(value.between(_MIN_MS, _MAX_MS), value)
+    return F.when(value.between(-_MOST_MS, _MOST_MS), value)
 
 
 def row_key_site(key: Column) -> Column:

@@ -148,12 +148,13 @@ def residuals(predicted: DataFrame) -> DataFrame:
 
 
 def metrics(resid: DataFrame) -> DataFrame:
-    """n, RMSE (dividing by n) and R squared of residual rows, in one aggregation."""
+    """n, RMSE (dividing by n) and R squared of residual rows, in one aggregation.
+    Without rows the errors are NULL, and so is R squared when all labels are equal."""
     g = resid.agg(F.count(F.lit(1)).alias("n"),
                   F.sum(F.col("residual") ** 2).alias("ssr"),
                   F.var_pop("label").alias("var_y"))
-    return g.select("n", F.sqrt(F.col("ssr") / F.col("n")).alias("rmse"),
-                    (F.lit(1.0) - F.col("ssr") / (F.col("var_y") * F.col("n"))).alias("r2"))
+    return g.select("n", F.sqrt(F.try_divide("ssr", "n")).alias("rmse"),
+                    (F.lit(1.0) - F.try_divide("ssr", F.col("var_y") * F.col("n"))).alias("r2"))
 
 
 def minmax_scale(points: DataFrame, d: int) -> DataFrame:
@@ -175,4 +176,4 @@ def pca_project(points: DataFrame, d: int, k: int = 5) -> DataFrame:
     if k > len(term_names(d)):
         raise ValueError(f"{len(term_names(d))} terms have no {k} components")
     pca = PCA(k=k, inputCol="scaled", outputCol="pca_v").fit(scaled.where(F.col("dataset") == TRAIN))
-    return pca.transform(scaled).withColumn("components", vector_to_array("pca_v"))
+    return pca.transform(scaled).withColumn("pca", vector_to_array("pca_v"))

@@ -31,6 +31,7 @@ Two physical strategies give the same numbers:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import gcd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -187,6 +188,51 @@ def score(readings: DataFrame, by: Sequence[str], metrics: Sequence[str] = METRI
     return with_flags(attach_bounds(readings, by, metrics, k, strategy), metrics, parts, k)
 
 
+def _moments(metric: str) -> Column:
+    """Count, mean and sum of squared deviations of a group, which merge with those of other groups."""
+    return F.struct(F.count(metric).alias("n"), F.coalesce(F.avg(metric), F.lit(0.0)).alias("mean"),
+                    F.coalesce(F.var_pop(metric) * F.count(metric), F.lit(0.0)).alias("squares")).alias(metric)
+
+
+def _merged(groups: Column) -> Column:
+    """The moments of several groups together, from an array of theirs."""
+    def add(a: Column, b: Column) -> Column:
+        n, gap = a["n"] + b["n"], b["mean"] - a["mean"]
+        share = F.coalesce(F.try_divide(b["n"], n), F.lit(0.0))
+        return F.struct(n.alias("n"), (a["mean"] + gap * share).alias("mean"),
+                        (a["squares"] + b["squares"] + gap * gap * a["n"] * share).alias("squares"))
+
+    none = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("squares"))
+    return F.aggregate(groups, none, add)
+
+
+def sliding_statistics(readings: DataFrame, length_seconds: int, slide_seconds: int, metrics: Sequence[str] = METRICS,
+                       k: float = DEFAULT_K) -> DataFrame:
+    """``statistics`` of each site's overlapping windows.
+
+    Readings are aggregated once, into panes that tile every window; a window
+    merges the moments of its few panes.
+    """
+    pane = gcd(length_seconds, slide_seconds)
+    panes = (with_window(readings, pane, name="pane").groupBy("site", "pane")
+             .agg(F.count(F.lit(1)).alias("readings"), *[_moments(m) for m in metrics]))
+    windows = with_sliding_windows(panes, length_seconds, slide_seconds, ts="pane").groupBy("site", "window_start").agg(
+        F.sum("readings").alias("n"), *[F.collect_list(m).alias(m) for m in metrics])
+    merged = windows.select("site", "window_start", "n", *[_merged(F.col(m)).alias(m) for m in metrics])
+    stats = merged.select("site", "window_start", "n", *[c for m in metrics for c in (
+        F.col(f"{m}.n").alias(f"{m}_n"), F.when(F.col(f"{m}.n") > 0, F.col(f"{m}.mean")).alias(f"{m}_mean"),
+        F.when(F.col(f"{m}.n") > 1, F.col(f"{m}.squares") / (F.col(f"{m}.n") - 1)).alias(f"{m}_var"))])
+    return _finish_statistics(stats, metrics, k)
+
+
+def score_sliding(readings: DataFrame, length_seconds: int, slide_seconds: int, metrics: Sequence[str] = METRICS,
+                  k: float = DEFAULT_K) -> DataFrame:
+    """Flag each reading in every sliding window that holds it."""
+    stats = sliding_statistics(readings, length_seconds, slide_seconds, metrics, k).select("site", "window_start", *_bound_columns(metrics))
+    rows = with_sliding_windows(readings, length_seconds, slide_seconds)
+    return with_flags(rows.join(stats, ["site", "window_start"]), metrics, k=k)
+
+
 def zero_missing(readings: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     """Compatibility mode: a missing or non-numeric value reads as 0.0."""
     return readings.fillna(0.0, subset=list(metrics))

@@ -165,4 +165,4 @@ def pca_project(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Min-max-scaled degree-2 terms projected onto ``k`` principal components."""
     p = points(spark, tables_dir)
     d = reg.training_width(p)
-    return reg.pca_project(p, d, k).select("point_id", "dataset", "components")
+    return reg.pca_project(p, d, k).select("point_id", "dataset", "pca")

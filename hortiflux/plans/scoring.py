@@ -18,9 +18,9 @@ from hortiflux.functions.event_time import utc_day
 from hortiflux.functions.row_keys import build_row_key
 from hortiflux.operators import outliers, records, series, store
 from hortiflux.plans.topic import messages, readings
-from hortiflux.session import new_run_dir
-from hortiflux.sources.tables import read_table, stored
-from hortiflux.sources.versions import read_parts, replace_parts
+from hortiflux.session import new_run_dir, shared_dir
+from hortiflux.sources.tables import content_mark, read_table, stored, table_path
+from hortiflux.sources.versions import has_parts, read_parts, replace_parts
 
 FLAGS = [f"{m}_flag" for m in METRICS]
 MASKED = [f"{m}_masked" for m in METRICS]
@@ -141,8 +141,7 @@ def score_ten_second_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sliding_window_outliers(spark: SparkSession, tables_dir: str, length_seconds: int = 3600,
                             slide_seconds: int = 600) -> DataFrame:
     """Scoring in overlapping windows: one verdict per reading and window."""
-    r = outliers.with_sliding_windows(readings(spark, tables_dir), length_seconds, slide_seconds)
-    s = outliers.score(r, by=("site", "window_start"), strategy="join")
+    s = outliers.score_sliding(readings(spark, tables_dir), length_seconds, slide_seconds)
     return s.select(*records.RECORD_KEY, "window_start", "site", "ts", *FLAGS)
 
 
@@ -167,15 +166,13 @@ def resolved_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_scored_batches(scored: DataFrame, path: str) -> None:
-    """Write scored rows as batches by UTC day of arrival, in a few files each.
+    """Write scored rows as batches by UTC day of arrival.
 
     A batch that is written again is replaced as a whole, also where it has
     fewer rows or days than before; other batches stay.  Rows are sorted by
     site and time, so that a reader of one site and period skips most of them.
     """
-    part = F.pmod(F.xxhash64("site", utc_day(F.col("ts"))), F.lit(8))
-    replace_parts(scored.withColumn("batch", utc_day(F.col("broker_ts"))).repartition("batch", part)
-                  .sortWithinPartitions("batch", "site", "ts"), path, "batch")
+    replace_parts(scored.withColumn("batch", utc_day(F.col("broker_ts"))), path, "batch", order=("site", "ts"))
 
 
 def read_scored(spark: SparkSession, path: str, site: str | None = None,
@@ -189,19 +186,30 @@ def read_scored(spark: SparkSession, path: str, site: str | None = None,
     return resolve_scored(rows).select(*store.SCORED_COLUMNS)
 
 
+def scored_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the scored table of these messages lies in the shared folder; other messages have another place."""
+    return f"{shared_dir(spark)}/scored-{content_mark(spark, table_path(tables_dir, 'sensor_messages'))}"
+
+
+def stored_scores(spark: SparkSession, tables_dir: str) -> str:
+    """The folder of the scored table, which is written first if no earlier job has done so."""
+    path = scored_path(spark, tables_dir)
+    if not has_parts(spark, path):
+        write_scored_batches(scored_for_store(spark, tables_dir), path)
+    return path
+
+
 def scan_scored_range(spark: SparkSession, tables_dir: str, site: str = "f1g1",
                       start: datetime = datetime(2025, 4, 8, tzinfo=timezone.utc),
                       stop: datetime | None = datetime(2025, 4, 15, tzinfo=timezone.utc)) -> DataFrame:
     """One site's rows of the stored scored table in a period, in time order."""
-    path = new_run_dir(spark, "scored")
-    write_scored_batches(scored_for_store(spark, tables_dir), path)
-    return read_scored(spark, path, site, start, stop).orderBy("ts")
+    return read_scored(spark, stored_scores(spark, tables_dir), site, start, stop).orderBy("ts")
 
 
 def upsert_scored_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write daily-scored readings in arrival-day batches into the scored table
     and return its visible state."""
-    path = new_run_dir(spark, "scored")
+    path = scored_path(spark, tables_dir)
     write_scored_batches(scored_for_store(spark, tables_dir), path)
     return read_scored(spark, path)
 
@@ -215,7 +223,7 @@ def write_daily_scores(spark: SparkSession, tables_dir: str, path: str) -> DataF
     s = outliers.score(r, by=("site", "day"))
     rows = s.select("day", *records.RECORD_KEY, "site", "ts",
                     build_row_key(F.col("site"), F.col("ts")).alias("row_key"), *METRICS, *FLAGS, *MASKED)
-    replace_parts(rows.repartition("day", F.pmod(F.xxhash64("site"), F.lit(8))), path, "day")
+    replace_parts(rows, path, "day", order=("site", "ts"))
     return dec.where(F.col("status") != "ok").groupBy("status").count()
 
 

@@ -83,7 +83,7 @@ def write_imported(spark: SparkSession, tables_dir: str, path: str) -> DataFrame
     """Write imported rows to a scored table, replacing the UTC days they touch, and return
     the malformed keys that were skipped."""
     imported = store.import_cells(decode_cells(spark, tables_dir)).withColumn("day", F.to_date("ts"))
-    replace_parts(imported.repartition("day", F.pmod(F.xxhash64("site"), F.lit(8))), path, "day")
+    replace_parts(imported, path, "day")
     keys = store.split_keys(cells(spark, tables_dir))
     return keys.where(F.col("ts").isNull()).select("row_key")
 

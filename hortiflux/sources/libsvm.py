@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
-FEATURE_PATTERN = rf"^\d+:{DECIMAL}$"
-LABEL_PATTERN = rf"^{DECIMAL}$"
+FEATURE_PATTERN = rf"^\d+:{DECIMAL}\z"
+LABEL_PATTERN = rf"^{DECIMAL}\z"
 
 
 def _finite(x: Column) -> Column:

@@ -7,6 +7,8 @@ the columns a job projects and pushes its filters into the scan.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -78,11 +80,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+def _status(spark: SparkSession, path: str) -> tuple:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hadoop_path).isDirectory()
+    return fs, fs.getFileStatus(hadoop_path)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    return _status(spark, path)[1].isDirectory()
+
+
+def content_mark(spark: SparkSession, path: str) -> str:
+    """A short text that changes with the name, size or time of any file of a table."""
+    fs, status = _status(spark, path)
+    files = fs.listStatus(status.getPath()) if status.isDirectory() else [status]
+    marks = sorted(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}" for f in files)
+    return hashlib.sha256("\n".join(marks).encode()).hexdigest()[:16]
 
 
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

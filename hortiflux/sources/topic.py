@@ -51,9 +51,10 @@ def kafka_values(records: DataFrame, topic: str) -> DataFrame:
 def publish(records: DataFrame, out_dir: str) -> None:
     """Write keyed records (``msg_key, seq, payload`` and more) to a new folder, one
     sub-folder per key.  A key's files, in the order of their names, hold its
-    records by ``seq``; a key with many records is written by several tasks."""
+    records by ``seq``; a key with many records is written by several tasks.  The
+    files hold the key as well, as a folder name cannot tell an empty one from null."""
     (records.repartitionByRange("msg_key", "seq").sortWithinPartitions("msg_key", "seq")
-     .write.partitionBy("msg_key").parquet(out_dir))
+     .withColumn("key", F.col("msg_key")).write.partitionBy("key").parquet(out_dir))
 
 
 def read_published(spark: SparkSession, out_dir: str, more: str = "") -> DataFrame:
