@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hortiflux.models import cross_products
 from hortiflux.models import regression as reg
 from hortiflux.models.site_fits import quadratic_fits
 from hortiflux.plans.topic import readings
@@ -67,6 +68,26 @@ def elastic_net_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.coefficients(spark)
 
 
+STRENGTHS = [0.0, 0.001, 0.01, 0.1, 0.3, 1.0]
+FOLDS = 5
+
+
+def tune_elastic_net(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-validated error of each penalty strength; the model of the best one, fitted on all
+    training points, is saved.  The points are read once, into one cross-product matrix per fold."""
+    e, d = _expanded(spark, tables_dir)
+    train = e.where(F.col("dataset") == reg.TRAIN)
+    variables = [*[F.get("terms", i) for i in range(len(reg.term_names(d)))], F.col("label")]
+    folds = cross_products.read_moments(stored(cross_products.cross_products(train, F.pmod("point_id", F.lit(FOLDS)), variables), "folds"))
+    errors = cross_products.cross_validated(folds, STRENGTHS, ELASTIC_NET_MIX)
+    best = min(errors, key=lambda strength: (errors[strength], strength))
+    if folds:
+        reg.fit(train, d, reg_param=best, elastic_net=ELASTIC_NET_MIX, max_iter=10_000, tol=1e-12).save(f"{new_run_dir(spark, 'tuned')}/model")
+    n = sum(m.n for m in folds.values())
+    return spark.createDataFrame([(strength, n, error, strength == best) for strength, error in errors.items()],
+                                 "strength double, n bigint, cv_rmse double, chosen boolean")
+
+
 def regression_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Iteration count and objective history of the exact fit (which solves
     the normal equations, so it takes no iterations) and of the iterative

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hortiflux.operators.spans import merge_spans
+
 SCHEMA = "kafka_partition int, first bigint, last bigint"
 SPAN_BITS = 10
 SPAN = 1 << SPAN_BITS
@@ -22,12 +24,7 @@ def _span(offset: str) -> F.Column:
 
 def merge(intervals: DataFrame) -> DataFrame:
     """The same offsets in as few intervals as possible; intervals may touch or overlap."""
-    before = Window.partitionBy("kafka_partition").orderBy("first", "last")
-    reached = F.max("last").over(before.rowsBetween(Window.unboundedPreceding, -1))
-    begins = (reached.isNull() | (F.col("first") > reached + 1)).cast("int")
-    return (intervals.withColumn("begins", begins).withColumn("island", F.sum("begins").over(before))
-            .groupBy("kafka_partition", "island").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-            .select("kafka_partition", "first", "last"))
+    return merge_spans(intervals, "kafka_partition", 1)
 
 
 def intervals_of(records: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from hortiflux import METRICS
 from hortiflux.operators import records
 from hortiflux.sources.tables import read_table, stream_table
-from hortiflux.streaming import closed_windows
+from hortiflux.streaming import alerts, closed_windows, outages
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +84,41 @@ def test_closed_windows_in_any_order(spark, small, scratch, readings):
         assert {(r["kafka_partition"], r["kafka_offset"]): [r[f"{m}_flag"] for m in METRICS] for r in found} == expected
         assert len(found) == len(expected) > 0 and all(r["window_start"] == start_of(r["ts"]) for r in found)
         assert any(r["int_temp_flag"] for r in found)
+
+
+def test_alerts_rest_on_the_window_before(spark, small, scratch, readings):
+    values = defaultdict(lambda: defaultdict(list))
+    for r in readings:
+        for m in METRICS:
+            if r[m] is not None:
+                values[r["site"], m][start_of(r["broker_ts"])].append(r[m])
+    expected = {}
+    for r in readings:
+        verdicts = []
+        for m in METRICS:
+            earlier = [w for w in values[r["site"], m] if w < start_of(r["broker_ts"])]
+            verdicts.append(flags(r[m], values[r["site"], m][max(earlier)]) if earlier else None)
+        expected[r["kafka_partition"], r["kafka_offset"]] = verdicts
+    pieces(small, f"{scratch}/src", 5, seed=2)
+    stop_and_resume(spark, f"{scratch}/src", lambda stream, t: alerts.start_alerts(stream, f"{scratch}/w", f"{scratch}/ck", t))
+    for found in (alerts.alert_on_arrival(spark, small).collect(), alerts.read_alerts(spark, f"{scratch}/w").collect()):
+        assert {(r["kafka_partition"], r["kafka_offset"]): [r[f"{m}_flag"] for m in METRICS] for r in found} == expected
+        assert len(found) == len(expected)
+
+
+def test_outages_in_any_order(spark, small, scratch):
+    gap, times = 20, defaultdict(set)
+    for r in read_table(spark, small, "live_messages").select("msg_key", "broker_ts").collect():
+        times[r["msg_key"]].add(r["broker_ts"])
+    newest, expected = max(map(max, times.values())), set()
+    for site, seen in times.items():
+        seen = sorted(seen)
+        for before, after in zip(seen, [*seen[1:], None]):
+            length = ((after or newest) - before).total_seconds()
+            if length > gap:
+                expected.add((site, before, after, length))
+    pieces(small, f"{scratch}/src", 4, seed=3)
+    stop_and_resume(spark, f"{scratch}/src", lambda stream, t: outages.start_outage_watch(stream, f"{scratch}/w", f"{scratch}/ck", t, gap))
+    found = [tuple(r) for r in outages.read_outages(spark, f"{scratch}/w", gap).collect()]
+    assert set(found) == expected and len(found) == len(expected) > 0
+    assert {until is None for _, _, until, _ in found} == {True, False}
