@@ -188,13 +188,13 @@ def score(readings: DataFrame, by: Sequence[str], metrics: Sequence[str] = METRI
     return with_flags(attach_bounds(readings, by, metrics, k, strategy), metrics, parts, k)
 
 
-def _moments(metric: str) -> Column:
+def moments(metric: str) -> Column:
     """Count, mean and sum of squared deviations of a group, which merge with those of other groups."""
     return F.struct(F.count(metric).alias("n"), F.coalesce(F.avg(metric), F.lit(0.0)).alias("mean"),
                     F.coalesce(F.var_pop(metric) * F.count(metric), F.lit(0.0)).alias("squares")).alias(metric)
 
 
-def _merged(groups: Column) -> Column:
+def merged_moments(groups: Column) -> Column:
     """The moments of several groups together, from an array of theirs."""
     def add(a: Column, b: Column) -> Column:
         n, gap = a["n"] + b["n"], b["mean"] - a["mean"]
@@ -206,6 +206,14 @@ def _merged(groups: Column) -> Column:
     return F.aggregate(groups, none, add)
 
 
+def finish_moments(groups: DataFrame, metrics: Sequence[str] = METRICS, k: float = DEFAULT_K) -> DataFrame:
+    """Replace the moments in each metric's column by its statistics and bounds, as ``statistics`` gives them."""
+    stats = groups.select(*[c for c in groups.columns if c not in metrics], *[c for m in metrics for c in (
+        F.col(f"{m}.n").alias(f"{m}_n"), F.when(F.col(f"{m}.n") > 0, F.col(f"{m}.mean")).alias(f"{m}_mean"),
+        F.when(F.col(f"{m}.n") > 1, F.col(f"{m}.squares") / (F.col(f"{m}.n") - 1)).alias(f"{m}_var"))])
+    return _finish_statistics(stats, metrics, k)
+
+
 def sliding_statistics(readings: DataFrame, length_seconds: int, slide_seconds: int, metrics: Sequence[str] = METRICS,
                        k: float = DEFAULT_K) -> DataFrame:
     """``statistics`` of each site's overlapping windows.
@@ -215,14 +223,11 @@ def sliding_statistics(readings: DataFrame, length_seconds: int, slide_seconds:
     """
     pane = gcd(length_seconds, slide_seconds)
     panes = (with_window(readings, pane, name="pane").groupBy("site", "pane")
-             .agg(F.count(F.lit(1)).alias("readings"), *[_moments(m) for m in metrics]))
+             .agg(F.count(F.lit(1)).alias("readings"), *[moments(m) for m in metrics]))
     windows = with_sliding_windows(panes, length_seconds, slide_seconds, ts="pane").groupBy("site", "window_start").agg(
         F.sum("readings").alias("n"), *[F.collect_list(m).alias(m) for m in metrics])
-    merged = windows.select("site", "window_start", "n", *[_merged(F.col(m)).alias(m) for m in metrics])
-    stats = merged.select("site", "window_start", "n", *[c for m in metrics for c in (
-        F.col(f"{m}.n").alias(f"{m}_n"), F.when(F.col(f"{m}.n") > 0, F.col(f"{m}.mean")).alias(f"{m}_mean"),
-        F.when(F.col(f"{m}.n") > 1, F.col(f"{m}.squares") / (F.col(f"{m}.n") - 1)).alias(f"{m}_var"))])
-    return _finish_statistics(stats, metrics, k)
+    merged = windows.select("site", "window_start", "n", *[merged_moments(F.col(m)).alias(m) for m in metrics])
+    return finish_moments(merged, metrics, k)
 
 
 def score_sliding(readings: DataFrame, length_seconds: int, slide_seconds: int, metrics: Sequence[str] = METRICS,
