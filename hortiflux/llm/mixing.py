@@ -1,11 +1,13 @@
 """Mix sources to target weights by entropy balancing.
 
 Among all document rates that meet every source's token target, the chosen ones
-stay closest to "take each document once" in token-weighted relative entropy.
-Its convex dual has one multiplier per source, found by Newton's method where
-the source totals lie; a document's rate is the exponential of its source's
-multiplier.  The rates are then rounded to whole copies so that each source's
-total stays near its target.  Everything runs on DataFrame functions.
+stay closest to "take each document once" in relative entropy.  The convex dual
+has one multiplier per source; a document's rate is the exponential of that
+multiplier times its size, so a source is brought up or down mostly by its long
+documents and its short ones stay.  Newton's method finds the multipliers from
+the number of documents of each source and size.  The rates are then rounded to
+whole copies so that each source's total stays near its target.  Everything
+runs on DataFrame functions.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from hortiflux.llm.storage import written
 
 WORD = r"[^\x20\x09-\x0D]+"
 _STEPS = 64
+_CLOSE = 1e-9
 _RANKED_TOGETHER = 20_000  # documents of one size and source that are ranked in one group
 
 
@@ -43,12 +46,44 @@ def capped_targets(sources: DataFrame, cap: float) -> DataFrame:
                          F.coalesce(F.least(limit, F.col("weight") * chosen), limit).alias("target"))
 
 
-def entropy_rate(size: Column, target: Column) -> Column:
-    """The document rate exp(m) whose multiplier m solves ``size * exp(m) = target``, by Newton steps from m = 0."""
-    ratio = target / size
-    multiplier = F.aggregate(F.sequence(F.lit(1), F.lit(_STEPS)), F.lit(0.0),
-                             lambda m, _: m - F.lit(1.0) + ratio * F.exp(-m))
-    return F.when((size > 0) & (target > 0), F.exp(multiplier)).otherwise(0.0)
+def balanced_rates(groups: DataFrame, targets: DataFrame, cap: float) -> DataFrame:
+    """Add each source's target and each size's rate to ``groups`` (source, size, n).
+
+    A document's rate is exp(m * size), at most ``cap``.  The multiplier m of its
+    source makes the rates meet the source's target; all multipliers are found
+    together by Newton steps on the logarithm of what each source takes.  A step
+    that leaves the bounds known so far is replaced by their middle.
+    """
+    words = groups.where("size > 0")
+    least = words.groupBy("source").agg(F.min("size").alias("least")).withColumnRenamed("source", "with_size")
+    far = F.col("least")
+    duals = (targets.join(least, F.col("source").eqNullSafe(F.col("with_size"))).select(
+        F.col("source").alias("of"), "source_size", "target",
+        F.least(F.lit(0.0), F.log(F.col("target") / F.col("source_size")) / far).alias("low"),
+        F.when(F.col("target") > F.col("source_size"), F.log(F.lit(float(cap))) / far).otherwise(0.0).alias("high"),
+        F.when(F.col("target") >= F.col("source_size") * F.lit(cap * (1 - _CLOSE)), F.log(F.lit(float(cap))) / far).otherwise(0.0).alias("m"),
+        F.lit(False).alias("done")))
+    rate = F.least(F.lit(float(cap)), F.exp(F.col("m") * F.col("size")))
+    for _ in range(_STEPS):
+        taken = (words.join(duals, F.col("source").eqNullSafe(F.col("of"))).withColumn("rate", rate)
+                 .groupBy("of", "source_size", "target", "low", "high", "m").agg(
+                     F.sum(F.col("n") * F.col("size") * F.col("rate")).alias("taken"),
+                     F.sum(F.when(F.col("rate") < cap, F.col("n") * F.col("size") * F.col("size") * F.col("rate")).otherwise(0.0)).alias("slope")))
+        off = taken.withColumn("off", F.log(F.col("taken") / F.col("target"))).withColumns({
+            "low": F.when(F.col("off") < 0, F.col("m")).otherwise(F.col("low")),
+            "high": F.when(F.col("off") > 0, F.col("m")).otherwise(F.col("high"))})
+        newton = F.col("m") - F.col("off") * F.try_divide("taken", "slope")
+        inside = (newton > F.col("low")) & (newton < F.col("high"))
+        done = (F.abs("off") < _CLOSE) | (F.col("high") - F.col("low") <= _CLOSE * F.abs("m"))
+        duals = written(off.select("of", "source_size", "target", "low", "high", F.when(done, F.col("m")).when(inside, newton).otherwise(
+            (F.col("low") + F.col("high")) / 2).alias("m"), done.alias("done")), "multipliers")
+        if duals.where("NOT done").isEmpty():
+            break
+    all_targets = targets.select(F.col("source").alias("of"), "source_size", "target")
+    multipliers = duals.select(F.col("of").alias("tilted"), "m")
+    return (groups.join(all_targets, F.col("source").eqNullSafe(F.col("of")))
+            .join(multipliers, F.col("source").eqNullSafe(F.col("tilted")), "left")
+            .withColumn("rate", F.when(F.col("size") > 0, rate).otherwise(0.0)).drop("of", "tilted", "m"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), cap: int = 3,
@@ -67,16 +102,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), cap: in
     ranked = (groups.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
               .withColumn("rank", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))))
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("rank") - 1) % len(weights) + 1)
-    targets = capped_targets(ranked.withColumn("weight", weight), cap).withColumn(
-        "rate", F.least(entropy_rate(F.col("source_size").cast("double"), F.col("target")), F.lit(float(cap))))
-    targets = targets.withColumnRenamed("source", "of")
+    targets = capped_targets(ranked.withColumn("weight", weight), cap)
+    rated = written(balanced_rates(groups, written(targets, "targets"), cap), "rates")
 
     # Round group totals along the order of size: the running error stays below one document.
     by_size = Window.partitionBy("source").orderBy("size")
     whole = Window.partitionBy("source")
     running = F.sum(F.col("n") * F.col("rate")).over(by_size)
-    rounded = (groups.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-               .withColumn("running", F.floor(running + 0.5))
+    rounded = (rated.withColumn("running", F.floor(running + 0.5))
                .withColumn("copies", F.col("running") - F.coalesce(F.lag("running").over(by_size), F.lit(0)))
                .withColumn("copies", F.greatest(F.lit(0), F.least(F.col("copies"), F.col("n") * cap)))
                .withColumn("missing", F.col("target") - F.sum(F.col("copies") * F.col("size")).over(whole)))

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from hortiflux.llm import language, mixing, packing, personal_data, severity, shingle_join, text_scoring
@@ -231,3 +232,22 @@ def test_scores_equal_counts_and_known_text_scores_higher(spark, small, odd_docs
             held, base = held + r["score"], base + r["base_score"]
     assert base < held < 0
     assert text_scoring.score_texts(odd_docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_rates_are_tilted_by_size(spark):
+    """Each source's rates are least(3, exp(m * size)) with the one m that meets its target, found here by halving."""
+    sizes = {"up": [(1, 40), (7, 3), (300, 2)], "down": [(2, 9), (500, 4)], None: [(10, 10)], "full": [(4, 2), (9, 1)], "empty": [(0, 5)]}
+    share = {"up": 1.7, "down": 0.2, None: 1.0, "full": 3.0, "empty": 1.0}
+    groups = spark.createDataFrame([(s, a, n) for s, own in sizes.items() for a, n in own], "source string, size long, n long")
+    total = {s: sum(a * n for a, n in own) for s, own in sizes.items()}
+    targets = spark.createDataFrame([(s, t, float(t * share[s])) for s, t in total.items()], "source string, source_size long, target double")
+    found = {(r["source"], r["size"]): r["rate"] for r in mixing.balanced_rates(groups, targets, 3).collect()}
+    assert len(found) == 9 and found["empty", 0] == 0
+    for source in ("up", "down", None, "full"):
+        low, high = -50.0, 50.0
+        for _ in range(200):
+            m = (low + high) / 2
+            taken = sum(n * a * min(3, np.exp(min(m * a, 9))) for a, n in sizes[source])
+            low, high = (m, high) if taken < total[source] * share[source] else (low, m)
+        for a, _ in sizes[source]:
+            assert found[source, a] == pytest.approx(min(3, np.exp(min(high * a, 9))), rel=1e-5)
