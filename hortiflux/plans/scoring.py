@@ -175,14 +175,22 @@ def write_scored_batches(scored: DataFrame, path: str) -> None:
     replace_parts(scored.withColumn("batch", utc_day(F.col("broker_ts"))), path, "batch", order=("site", "ts"))
 
 
+def _in_period(rows: DataFrame, start: datetime | None, stop: datetime | None) -> DataFrame:
+    """The rows of start <= ts < stop; a bound of None is no bound."""
+    if start is not None:
+        rows = rows.where(F.col("ts") >= F.lit(start))
+    if stop is not None:
+        rows = rows.where(F.col("ts") < F.lit(stop))
+    return rows
+
+
 def read_scored(spark: SparkSession, path: str, site: str | None = None,
                 start: datetime | None = None, stop: datetime | None = None) -> DataFrame:
     """The scored table as readers see it: one row per site and second, of one
     site and of start <= ts < stop where given."""
-    rows = read_parts(spark, path, "batch").drop("batch")
-    for bound, condition in ((site, F.col("site") == F.lit(site)), (start, F.col("ts") >= F.lit(start)), (stop, F.col("ts") < F.lit(stop))):
-        if bound is not None:
-            rows = rows.where(condition)
+    rows = _in_period(read_parts(spark, path, "batch").drop("batch"), start, stop)
+    if site is not None:
+        rows = rows.where(F.col("site") == F.lit(site))
     return resolve_scored(rows).select(*store.SCORED_COLUMNS)
 
 
@@ -251,12 +259,15 @@ def fill_inlier_sentinel(spark: SparkSession, tables_dir: str, metric: str = "in
     return series.fill_inlier_sentinel(resolved_scored(spark, tables_dir), metric, sentinel)
 
 
-def collect_series(spark: SparkSession, tables_dir: str, metric: str = "int_temp") -> DataFrame:
-    return series.collect_series(resolved_scored(spark, tables_dir), metric)
+def collect_series(spark: SparkSession, tables_dir: str, metric: str = "int_temp",
+                   start: datetime | None = None, stop: datetime | None = None) -> DataFrame:
+    """Each site's points of start <= ts < stop in one row; a long history should be read in parts."""
+    return series.collect_series(_in_period(resolved_scored(spark, tables_dir), start, stop), metric)
 
 
-def chart_payload(spark: SparkSession, tables_dir: str, metric: str = "int_temp") -> DataFrame:
-    return series.chart_payload(collect_series(spark, tables_dir, metric))
+def chart_payload(spark: SparkSession, tables_dir: str, metric: str = "int_temp",
+                  start: datetime | None = None, stop: datetime | None = None) -> DataFrame:
+    return series.chart_payload(collect_series(spark, tables_dir, metric, start, stop))
 
 
 # --------------------------------------------------------------- reports

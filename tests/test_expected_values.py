@@ -44,6 +44,8 @@ def test_series_and_charts(spark, folder):
     assert [r["chart_value"] for r in scoring.fill_inlier_sentinel(spark, folder).orderBy("ts").collect()] == [100.0] * 6 + [0.0]
     chart = [json.loads(text) for text in scoring.chart_payload(spark, folder).first()[1:]]
     assert chart == [[f"07-04-2025 00:0{i}:05" for i in range(7)], INSIDE, ["07-04-2025 00:06:05"], [0.0]]
+    part = scoring.chart_payload(spark, folder, start=minute(2), stop=minute(4)).first()
+    assert json.loads(part[2]) == [20.5, 19.5] and json.loads(part[3]) == []
 
 
 def test_approximate_reports(spark, folder):
