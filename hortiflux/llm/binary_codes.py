@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hortiflux.llm.vector_blocks import best_of, search, stored_vectors
+from hortiflux.llm.vector_blocks import Find, best_of, search, stored_vectors
 
 _ONES = np.array([bin(v).count("1") for v in range(256)], np.uint8)
 
@@ -103,33 +103,36 @@ class SubstringIndex:
         return positions[_ONES[self.codes[positions] ^ code].sum(axis=1, dtype=np.int64) <= radius]
 
 
-def nearest(codes: BinaryCodes, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
-            k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per query the positions and inner products of its ``k`` best candidates within the radius, which
-    widens while it holds fewer than ``k``."""
+def code_index(codes: BinaryCodes, ids: np.ndarray, vectors: np.ndarray, k: int) -> Find:
+    """Index ``vectors`` by their codes; the result finds the positions and inner products of each query's ``k``
+    best candidates within the radius, which widens while it holds fewer than ``k``."""
     index = SubstringIndex(codes.encode(vectors))
-    for query_id, query, code in zip(query_ids, queries, codes.encode(queries, queries=True)):
-        radius, bits = codes.radius, 8 * len(code)
-        while True:
-            positions = index.within(code, radius)
-            positions = positions[ids[positions] != query_id]
-            if len(positions) >= k or radius >= bits:
-                break
-            radius = min(bits, radius + max(1, bits // 16))
-        # Multiplied and added in a fixed order: a pair's score does not depend on its block.
-        scores = (vectors[positions] * query).sum(axis=1)
-        best = best_of(ids, positions, scores, k)
-        yield positions[best], scores[best]
+
+    def find(query_ids: np.ndarray, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for query_id, query, code in zip(query_ids, queries, codes.encode(queries, queries=True)):
+            radius, bits = codes.radius, 8 * len(code)
+            while True:
+                positions = index.within(code, radius)
+                positions = positions[ids[positions] != query_id]
+                if len(positions) >= k or radius >= bits:
+                    break
+                radius = min(bits, radius + max(1, bits // 16))
+            # Multiplied and added in a fixed order: a pair's score does not depend on its block.
+            scores = (vectors[positions] * query).sum(axis=1)
+            best = best_of(ids, positions, scores, k)
+            yield positions[best], scores[best]
+
+    return find
 
 
 def search_near(table: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """(query_id, rank, ``key``, score): for every query the ``k`` rows with the largest inner product among those found.
 
     ``is_query`` is a condition on the column id.  Ties go to the smaller id;
-    with fewer rows all are returned.  Null and zero vectors and those with null
-    or non-finite components take no part; rows that repeat an id count once; a
+    with fewer rows all are returned.  Null and zero vectors, those with null
+    or non-finite components and rows without an id take no part; rows that repeat an id count once; a
     shorter vector is filled up with zeros.  An empty table has an empty result.
     """
     vectors = stored_vectors(table, key, F.col(vector), F.exists("vector", lambda x: x != 0))
     codes = fit_codes(vectors, k)
-    return search(vectors, is_query, k, lambda *groups: nearest(codes, *groups, k), "double").withColumnRenamed("id", key)
+    return search(vectors, is_query, k, lambda ids, group: code_index(codes, ids, group, k), "double").withColumnRenamed("id", key)

@@ -56,16 +56,20 @@ class EliasFano:
         high = np.repeat(np.arange(len(self.ends)), np.diff(self.ends, prepend=0))[:self.length]
         return (high.astype(np.uint64) << np.uint64(self.low_bits)) | self._low(np.arange(self.length))
 
-    def find(self, wanted: np.ndarray) -> np.ndarray:
-        """Position of each wanted value, or -1."""
+    def at(self, i: np.ndarray) -> np.ndarray:
+        """The elements at positions ``i``."""
+        return (np.searchsorted(self.ends, i, side="right").astype(np.uint64) << np.uint64(self.low_bits)) | self._low(i)
+
+    def find(self, wanted: np.ndarray, first: np.ndarray | int = 0, stop: np.ndarray | int | None = None) -> np.ndarray:
+        """Position of each wanted value among those from ``first`` to before ``stop``, or -1."""
         if not self.length:
             return np.full(len(wanted), -1)
         high = wanted >> np.uint64(self.low_bits)
         inside = high < np.uint64(len(self.ends))
         bucket = np.where(inside, high, np.uint64(0)).astype(np.int64)
         low = wanted & np.uint64((1 << self.low_bits) - 1)
-        begin = np.where(bucket > 0, self.ends[bucket - 1], 0)
-        end = np.where(inside, self.ends[bucket], begin)
+        begin = np.maximum(np.where(bucket > 0, self.ends[bucket - 1], 0), first)
+        end = np.where(inside, np.minimum(self.ends[bucket], self.length if stop is None else stop), begin)
         last = end.copy()
         open_ = np.flatnonzero(begin < end)
         while len(open_):
@@ -118,10 +122,12 @@ class BigramTrie:
         return np.concatenate([np.array([len(x) for x in levels], np.uint64), *levels])
 
     def codes_of(self, contexts: np.ndarray, successors: np.ndarray) -> np.ndarray:
-        """Code of each (context, successor), or MISSING."""
+        """Code of each (context, successor), or MISSING: a search between the context's two pointers."""
         rank = self.contexts.find(contexts)
         known = np.flatnonzero(rank >= 0)
-        at = self.successors.find((rank[known].astype(np.uint64) << np.uint64(32)) | successors[known].astype(np.uint64))
+        rank = rank[known]
+        first, stop = (self.pointers.at(r).astype(np.int64) for r in (rank, rank + 1))
+        at = self.successors.find((rank.astype(np.uint64) << np.uint64(32)) | successors[known].astype(np.uint64), first, stop)
         result = np.full(len(contexts), MISSING, np.uint8)
         result[known[at >= 0]] = self.codes[at[at >= 0]]
         return result

@@ -81,10 +81,10 @@ def fit_severity(docs: DataFrame, labels: DataFrame, grade: str = "toxic", key:
 
     Of each grade about ``sample_per_grade`` documents are used, chosen by a hash
     of ``key``, so the training data are bounded; words in fewer than
-    ``min_documents`` of them are left out.  Null labels and texts are ignored.
+    ``min_documents`` of them are left out.  Null labels and texts and grades below 0 are ignored.
     None if fewer than two grades occur.
     """
-    labels = labels.select(F.col(key).alias("labelled"), F.col(grade).cast("int").alias("grade")).dropna().distinct()
+    labels = labels.select(F.col(key).alias("labelled"), F.col(grade).cast("int").alias("grade")).dropna().where("grade >= 0").distinct()
     sizes = {r["grade"]: r["count"] for r in labels.groupBy("grade").count().collect()}  # one row per grade
     if len(sizes) < 2:
         return None

@@ -31,6 +31,7 @@ _COUNTERS = 1 << 21  # hashed document frequencies; they order shingles and affe
 _SLICE = 1 << 15
 _FILTER = 1 << 20
 _MEMBERS = 256  # comparisons per copy of a star's centre
+_LIST = 1000  # members of an inverted list that one task pairs with the whole list
 _SECOND = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -240,10 +241,13 @@ def similar_components(docs: DataFrame, width: int = 3, percent: int = 90, key:
                      .join(member, "key", "left").withColumn("component", F.coalesce("component", "key"))
                      .where(f"(n - place) * (100 + {percent}) >= {percent} * (n + ceil(n * {percent} / 100))")
                      .select("shingle", "key", "n", "place", "centre", "component"), "apart")
-    apart = placed.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
-    rest = placed.where("key != centre").join(apart.select("shingle"), "shingle").drop("centre")
-    other = rest.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("key", "n", "place", "component")])
-    pairs = (rest.join(other, "shingle").where("component != other_component AND key < other_key")
+    apart = placed.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                            F.ceil(F.count("*") / _LIST).cast("int").alias("parts")).where("least != most")
+    rest = placed.where("key != centre").join(apart.select("shingle", "parts"), "shingle").drop("centre")
+    other = rest.select("shingle", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+                        *[F.col(c).alias(f"other_{c}") for c in ("key", "n", "place", "component")])
+    pairs = (rest.withColumn("part", F.pmod(F.xxhash64("key"), "parts").cast("int")).join(other, ["shingle", "part"])
+             .where("component != other_component AND key < other_key")
              .where(may_link("n", "place", "other_n", "other_place"))
              .select(F.col("key").alias("a"), F.col("other_key").alias("b")).distinct())
     more = written(_verified(docs, pairs, width, percent, key), "links")

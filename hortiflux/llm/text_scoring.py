@@ -49,6 +49,11 @@ def _chunks(docs: DataFrame, train: Column, key: str) -> DataFrame:
     return rows.select("key", "text", "train").mapInArrow(number, schema)
 
 
+def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Equal ranges of hashes go to one shard each."""
+    return ((hashes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+
+
 class _Chunk:
     """A chunk's distinct words and word pairs in the order in which they are sent and answered."""
 
@@ -60,10 +65,9 @@ class _Chunk:
         before = np.concatenate([[end], self.tokens[:-1]])
         pairs, self.pair_of_token = np.unique(before * len(self.words) + self.tokens, return_inverse=True)
         context, word = np.divmod(pairs, max(1, len(self.words)))
-        shard = lambda h: ((h >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
-        self.word_bounds = np.searchsorted(shard(self.words), np.arange(shards + 1))
+        self.word_bounds = np.searchsorted(_shard_of(self.words, shards), np.arange(shards + 1))
         split = self.words[word] % np.uint64(_SPLITS)
-        pair_shard = shard(mix(self.words[context] + split)).astype(np.int64)
+        pair_shard = _shard_of(mix(self.words[context] + split), shards).astype(np.int64)
         self.order = np.argsort(pair_shard, kind="stable")
         self.pair_bounds = np.searchsorted(pair_shard[self.order], np.arange(shards + 1))
         self.contexts, self.successors = self.words[context[self.order]], (self.words[word[self.order]] >> np.uint64(32)).astype(np.uint32)
@@ -123,7 +127,9 @@ def _answer(table: pa.Table) -> pa.Table:
     trie = BigramTrie(BigramTrie.pack(contexts[rows], successors[rows], counts))
     codes = trie.codes_of(contexts, successors)
 
-    cut = lambda values, ends: [values[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
+    def cut(values: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        return [values[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
+
     shard = table.column("shard")[0].as_py()
     n = table.num_rows
     return pa.table({

@@ -1,8 +1,8 @@
 """Search a set of query vectors against all vectors, block by block.
 
-Vectors travel in groups of a few thousand as one binary matrix.  Every group
-of queries meets every group of candidates in a task of its own, which keeps
-the best candidates per query; these few are merged at the end.
+Vectors travel in groups of a few thousand as one binary matrix.  A task indexes
+one group of candidates, once, and searches it for a number of query groups; the
+few candidates that it keeps per query are merged at the end.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hortiflux.llm.storage import written
 
 CANDIDATES, QUERIES = 16_384, 1_024  # vectors in a group
+SPAN = 16  # query groups that share one index of a candidate group
 
 
 def usable(vector: Column) -> Column:
@@ -26,17 +27,16 @@ def usable(vector: Column) -> Column:
 
 
 def stored_vectors(table: DataFrame, key: str, vector: Column, keep: Column) -> DataFrame:
-    """(id, vector) as doubles for the usable vectors that satisfy ``keep``; of rows that repeat an id, the least vector."""
+    """(id, vector) as doubles for the usable vectors that have an id and satisfy ``keep``; of rows that repeat an id, the least vector."""
     rows = table.select(F.col(key).alias("id"), vector.cast("array<double>").alias("vector"))
-    return written(rows.where(usable(F.col("vector"))).where(keep).groupBy("id").agg(F.min("vector").alias("vector")), "vectors")
+    return written(rows.where("id IS NOT NULL").where(usable(F.col("vector"))).where(keep).groupBy("id").agg(F.min("vector").alias("vector")), "vectors")
 
 
-def _grouped(vectors: DataFrame, groups: int) -> DataFrame:
+def _grouped(vectors: DataFrame, groups: int, width: int) -> DataFrame:
     """One row (number, ids, matrix) per group; a shorter vector is filled up with zeros."""
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
         rows = table.column("vector").to_pylist()
-        width = max(map(len, rows))
         matrix = np.zeros((len(rows), width))
         for k, row in enumerate(rows):
             matrix[k, :len(row)] = row
@@ -47,40 +47,45 @@ def _grouped(vectors: DataFrame, groups: int) -> DataFrame:
             .groupBy("number").applyInArrow(pack, "number int, ids array<bigint>, matrix binary"))
 
 
-Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
+Find = Callable[[np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
-def search(vectors: DataFrame, is_query: Column, k: int, find: Search, score_type: str) -> DataFrame:
+def search(vectors: DataFrame, is_query: Column, k: int, index: Callable[[np.ndarray, np.ndarray], Find], score_type: str) -> DataFrame:
     """(query_id, rank, id, score): the ``k`` best other vectors of every query, ties to the smaller id.
 
-    ``find(query_ids, queries, ids, candidates)`` yields for each query the
-    positions and scores of its best candidates in one group, ``k`` at least if
-    there are so many, and never the query itself.
+    ``index(ids, candidates)`` prepares one group of candidates and returns a
+    function of (query_ids, queries).  That yields for each query the positions
+    and scores of its best candidates in the group, ``k`` at least if there are so
+    many, and never the query itself.
     """
-    total = vectors.count()
+    total, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     groups = max(1, -(-total // CANDIDATES))
     queries = vectors.where(is_query)
     query_groups = max(1, -(-queries.count() // QUERIES))
-    candidates = _grouped(vectors, groups)
-    asked = (_grouped(queries, query_groups).withColumnsRenamed({"number": "query_group", "ids": "query_ids", "matrix": "queries"})
-             .withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))))
+    spans = -(-query_groups // SPAN)
+    candidates = _grouped(vectors, groups, width).select(
+        "number", F.explode(F.sequence(F.lit(0), F.lit(spans - 1))).alias("span"), F.lit(-1).alias("query_group"), "ids", "matrix")
+    asked = _grouped(queries, query_groups, width).select(
+        F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("number"), F.floor(F.col("number") / SPAN).cast("int").alias("span"),
+        F.col("number").alias("query_group"), "ids", "matrix")
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        indexed, find, candidate_ids = None, None, None
         for batch in batches:
             for row in range(batch.num_rows):
-                query_ids, ids = (np.array(batch.column(c)[row].as_py(), np.int64) for c in ("query_ids", "ids"))
-                left, right = (np.frombuffer(batch.column(c)[row].as_buffer(), np.float64).reshape(len(n), -1)
-                               for c, n in (("queries", query_ids), ("matrix", ids)))
-                width = max(left.shape[1], right.shape[1])
-                left, right = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (left, right))
-                best = list(find(query_ids, left, ids, right))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.repeat(query_ids, [len(b[0]) for b in best])), pa.array(np.concatenate([ids[b[0]] for b in best])),
-                    pa.array(np.concatenate([b[1] for b in best])).cast(pa.int64() if score_type == "long" else pa.float64())],
-                    names=["query_id", "id", "score"])
-
-    met = (asked.join(candidates, "number").select("query_group", "number", "query_ids", "queries", "ids", "matrix")
-           .repartition(groups * query_groups, "query_group", "number")
+                number, span, query_group, ids = (batch.column(c)[row].as_py() for c in ("number", "span", "query_group", "ids"))
+                ids = np.array(ids, np.int64)
+                matrix = np.frombuffer(batch.column("matrix")[row].as_buffer(), np.float64).reshape(len(ids), -1)
+                if query_group < 0:
+                    indexed, find, candidate_ids = (number, span), index(ids, matrix), ids
+                elif indexed == (number, span):  # else no candidate fell into this group
+                    best = list(find(ids, matrix))
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.repeat(ids, [len(b[0]) for b in best])), pa.array(np.concatenate([candidate_ids[b[0]] for b in best])),
+                        pa.array(np.concatenate([b[1] for b in best])).cast(pa.int64() if score_type == "long" else pa.float64())],
+                        names=["query_id", "id", "score"])
+
+    met = (candidates.union(asked).repartition(groups * spans, "number", "span").sortWithinPartitions("number", "span", "query_group")
            .mapInArrow(meet, f"query_id long, id long, score {score_type}"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return met.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -49,6 +49,17 @@ def test_similar_components_equal_all_pairs(spark):
         assert got == components(rows, width, percent)
 
 
+def test_long_lists_are_paired_in_parts(spark, monkeypatch):
+    """Texts that share their only rare words but little else, among them two separate pairs of near copies."""
+    monkeypatch.setattr(shingle_join, "_LIST", 3)
+    rng = random.Random(6)
+    texts = [[f"x{n}" for n in range(3)] + [f"{rng.choice('abc')}{rng.randrange(40)}" for _ in range(30)] for _ in range(25)]
+    texts += [[*texts[3][:-1], "q"], [*texts[9][:-1], "q"]]
+    rows = [(k, " ".join(t)) for k, t in enumerate(texts)]
+    got = {r[0]: (r[1], r[2]) for r in shingle_join.similar_components(spark.createDataFrame(rows, "doc_id long, text string"), 1, 60).collect()}
+    assert got == components(rows, 1, 60) and got[25][1] == 3
+
+
 def test_similar_components_of_odd_rows(spark, odd_docs):
     got = shingle_join.similar_components(odd_docs).collect()
     assert len(got) == 10

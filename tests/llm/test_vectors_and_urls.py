@@ -3,14 +3,15 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from hortiflux.llm import binary_codes, block_search, url_rules
+from hortiflux.llm import binary_codes, block_search, url_rules, vector_blocks
 from hortiflux.llm.ngram_trie import MISSING, BigramTrie, EliasFano, quantise
 
 
 def vectors(spark, n=400, width=12):
     data = np.random.default_rng(3).standard_normal((n, width)).round(3)
     rows = [(k, [float(x) for x in v], 0) for k, v in enumerate(data)]
-    odd = [(9000, None, 0), (9001, [None] * width, 0), (9002, [float("nan")] * width, 0), (9003, [float("inf")] * width, 0), rows[5], rows[20]]
+    odd = [(9000, None, 0), (9001, [None] * width, 0), (9002, [float("nan")] * width, 0), (9003, [float("inf")] * width, 0),
+           (None, [1.0] * width, 0), rows[5], rows[20]]
     return data, spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, id long")
 
 
@@ -28,6 +29,17 @@ def test_exact_search(spark):
     assert block_search.search_exact(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_exact_search_over_many_groups(spark, monkeypatch):
+    """Several groups of queries share each index, and some groups hold no candidate or no query."""
+    for name, size in (("CANDIDATES", 4), ("QUERIES", 2), ("SPAN", 3)):
+        monkeypatch.setattr(vector_blocks, name, size)
+    data, table = vectors(spark, n=60, width=3)
+    whole = np.floor(64 * data)
+    rows = block_search.search_exact(table, F.col("id") % 4 == 0, k=5).orderBy("query_id", "rank").collect()
+    expected = [(q, k) for q in range(0, 60, 4) for k in [k for k in np.lexsort((np.arange(60), -(whole @ whole[q]))) if k != q][:5]]
+    assert [(r["query_id"], r["vec_id"]) for r in rows] == expected
+
+
 def test_near_search_finds_most_neighbours(spark):
     data, table = vectors(spark)
     rows = binary_codes.search_near(table, F.col("id") % 20 == 0, k=10).collect()
@@ -56,6 +68,8 @@ def test_trie_from_a_mapped_file(scratch):
         values = np.unique(rng.integers(0, top, 3000, dtype=np.uint64, endpoint=True))
         packed = EliasFano(EliasFano.pack(values))
         assert (packed.values() == values).all() and (packed.find(values) == np.arange(len(values))).all()
+        assert (packed.at(np.arange(len(values))) == values).all()
+        assert (packed.find(values, 5) == np.where(np.arange(len(values)) < 5, -1, np.arange(len(values)))).all()
     pairs = np.unique(rng.integers(0, 300, (4000, 2)), axis=0)
     held, other = pairs[::2], pairs[1::2]
     counts = rng.integers(1, 1000, len(held))
