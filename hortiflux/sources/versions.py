@@ -11,18 +11,21 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_PLACES = 1024
+"""Shuffle partitions that parts are hashed to; with many, a small part seldom shares a large one's and is not split with it."""
+
 
 def replace_parts(df: DataFrame, path: str, part: str, emptied: DataFrame | None = None, order: tuple[str, ...] = ()) -> None:
     """Write ``df`` as the new content of the parts it has rows for, and leave those in
     column ``part`` of ``emptied`` without rows.
 
     Rows are gathered by part and sorted by ``order``, and large parts are split
-    by their measured size: small parts get one file, and no part is left to one task.
+    by their measured size: small parts nearly always get one file, and no large part is left to one task.
     """
     version = time.time_ns()
     rows = f"{path}/rows/version={version}"
     df.limit(0).write.parquet(f"{path}/columns/version={version}")
-    df.hint("rebalance", part).sortWithinPartitions(part, *order).write.partitionBy(part).parquet(rows)
+    df.hint("rebalance", _PLACES, part).sortWithinPartitions(part, *order).write.partitionBy(part).parquet(rows)
     parts = df.sparkSession.read.schema(df.schema).parquet(rows).select(part)
     if emptied is not None:
         parts = parts.union(emptied.select(part))
