@@ -168,7 +168,7 @@ def test_severity_orders_grades(spark, odd_docs):
         grade = k % 3
         rows.append((k, " ".join(rng.choices(plain, k=40) + ["blockhead!"] * (0, 1, 6)[grade]), grade))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = severity.fit_severity(docs.select("doc_id", "text"), docs.where("doc_id < 600").select("doc_id", "toxic"))
+    model = severity.fit_severity(docs.select("doc_id", "text"), docs.where("doc_id < 600").selectExpr("doc_id", "explode(array(toxic, -1)) AS toxic"))
     assert model.thresholds[0] <= model.thresholds[1]
     got = {r["doc_id"]: r for r in severity.grade_severity(docs, model).collect()}
     assert sum(got[k]["grade"] == k % 3 for k in range(600, 900)) >= 285
