@@ -149,15 +149,16 @@ def compact(spark: SparkSession, path: str) -> None:
     batch still competes by arrival.
     """
     rows = read_parts(spark, path, "batch")
-    visible = stored(scoring.resolve_scored(rows.drop("batch")), "visible")
+    visible = scoring.resolve_scored(rows.drop("batch"))
     replace_parts(visible.withColumn("batch", utc_day(F.col("broker_ts"))).select(rows.columns), path, "batch",
                   emptied=rows.select("batch").distinct(), order=("site", "ts"))
 
 
 def compact_scored_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact the stored scored table; per UTC day, the rows kept and the readings that newer ones replaced."""
-    path = scoring.stored_scores(spark, tables_dir)
+    rows = scoring.stored_readings(spark, tables_dir)
+    path = scoring.stored_scores(spark, tables_dir, rows)
     compact(spark, path)
     kept = scoring.read_scored(spark, path).groupBy(utc_day(F.col("ts")).alias("day")).agg(F.count("*").alias("kept"))
-    every = readings(spark, tables_dir).groupBy(utc_day(F.col("ts")).alias("day")).agg(F.count("*").alias("n"))
+    every = rows.groupBy("day").agg(F.count("*").alias("n"))
     return every.join(kept, "day").select("day", "kept", (F.col("n") - F.col("kept")).alias("replaced"))

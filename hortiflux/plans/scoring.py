@@ -35,10 +35,15 @@ def daily_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outliers.with_day(readings(spark, tables_dir))
 
 
+def stored_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily readings from files, for jobs that read them more than once: payloads are parsed only once."""
+    return stored(daily_readings(spark, tables_dir), "readings")
+
+
 def scored_daily(spark: SparkSession, tables_dir: str, k: float = outliers.DEFAULT_K,
-                 zero_missing: bool = False, parts: bool = False) -> DataFrame:
-    """Readings with day, bounds, flags and masked values of their site-day."""
-    r = daily_readings(spark, tables_dir)
+                 zero_missing: bool = False, parts: bool = False, rows: DataFrame | None = None) -> DataFrame:
+    """Readings with day, bounds, flags and masked values of their site-day; of the daily readings ``rows`` where given."""
+    r = daily_readings(spark, tables_dir) if rows is None else rows
     if zero_missing:
         r = outliers.zero_missing(r)
     return outliers.score(r, by=("site", "day"), k=k, strategy="join", parts=parts)
@@ -148,9 +153,9 @@ def sliding_window_outliers(spark: SparkSession, tables_dir: str, length_seconds
 # ------------------------------------------------------------ scored table
 
 
-def scored_for_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+def scored_for_store(spark: SparkSession, tables_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Daily-scored rows with everything the scored table keeps, plus arrival time."""
-    s = scored_daily(spark, tables_dir)
+    s = scored_daily(spark, tables_dir, rows=stored_readings(spark, tables_dir) if rows is None else rows)
     return s.select("site", "ts", build_row_key(F.col("site"), F.col("ts")).alias("row_key"),
                     "broker_ts", *records.RECORD_KEY, *METRICS, *FLAGS, *MASKED)
 
@@ -199,11 +204,11 @@ def scored_path(spark: SparkSession, tables_dir: str) -> str:
     return f"{shared_dir(spark)}/scored-{content_mark(spark, table_path(tables_dir, 'sensor_messages'))}"
 
 
-def stored_scores(spark: SparkSession, tables_dir: str) -> str:
+def stored_scores(spark: SparkSession, tables_dir: str, rows: DataFrame | None = None) -> str:
     """The folder of the scored table, which is written first if no earlier job has done so."""
     path = scored_path(spark, tables_dir)
     if not has_parts(spark, path):
-        write_scored_batches(scored_for_store(spark, tables_dir), path)
+        write_scored_batches(scored_for_store(spark, tables_dir, rows), path)
     return path
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from hortiflux.plans import coverage, scoring, store, topic
+from hortiflux.plans import coverage, reviews, scoring, store, topic
 
 BATCH_JOBS = [topic.decode_payloads, topic.extract_readings, topic.message_quality_daily,
               scoring.flag_outliers, scoring.score_ten_second_windows,
@@ -29,3 +29,7 @@ def test_site_scan_pushes_prefix_filter(spark, small):
 def test_flagship_reads_only_needed_columns(spark, small):
     text = plan_text(scoring.flag_outliers(spark, small))
     assert "ReadSchema: struct<kafka_partition:int,kafka_offset:bigint,msg_key:string,payload:string>" in text
+
+
+def test_stored_readings_serve_every_look_at_them(spark, small):
+    assert "from_json" not in plan_text(reviews.compact_scored_table(spark, small))
