@@ -88,6 +88,16 @@ def readings(decoded: DataFrame) -> DataFrame:
         *RECORD_KEY, "broker_ts", "site", "ts", *METRICS)
 
 
+def readings_once(decoded: DataFrame) -> DataFrame:
+    """``readings`` of records that come straight from the parser.
+
+    Other records drop out as empty arrays: the optimizer would move a filter, and
+    those that follow it, below the parser and so parse each payload several times.
+    """
+    row = F.struct(*RECORD_KEY, "broker_ts", "site", "ts", *METRICS)
+    return decoded.select(F.explode(F.when(F.col("status") == F.lit(OK), F.array(row))).alias("r")).select("r.*")
+
+
 def rejects(decoded: DataFrame) -> DataFrame:
     """Records that cannot be scored, with the reason and the raw payload."""
     return decoded.where(F.col("status").isin(MALFORMED, BAD_TIMESTAMP)).select(

@@ -2,6 +2,8 @@
 
 import pytest
 
+from hortiflux.functions.payload import decode
+from hortiflux.operators import records
 from hortiflux.plans import coverage, reviews, scoring, store, topic
 
 BATCH_JOBS = [topic.decode_payloads, topic.extract_readings, topic.message_quality_daily,
@@ -33,3 +35,9 @@ def test_flagship_reads_only_needed_columns(spark, small):
 
 def test_stored_readings_serve_every_look_at_them(spark, small):
     assert "from_json" not in plan_text(reviews.compact_scored_table(spark, small))
+
+
+def test_live_payloads_are_parsed_once(spark, small):
+    rows = topic.messages(spark, small).withColumnRenamed("msg_key", "site")
+    plan = plan_text(records.readings_once(decode(rows)).where("ts <= broker_ts"))
+    assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
