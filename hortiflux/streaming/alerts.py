@@ -114,7 +114,7 @@ def start_alerts(stream: DataFrame, work_dir: str, checkpoint: str, trigger: dic
         starts.unpersist()
         touched.unpersist()
 
-    return (decode_stream(stream).writeStream.foreachBatch(new_records(per_batch, checkpoint))
+    return (stream.writeStream.foreachBatch(new_records(per_batch, checkpoint, decode_stream))
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 

@@ -80,7 +80,7 @@ def start_score_closed_windows(stream: DataFrame, work_dir: str, checkpoint: str
         write_batch(scored.select(*records.RECORD_KEY, "site", "ts", "window_start", *SCORES), f"{work_dir}/scored", batch_id)
         write_batch(spark.createDataFrame([(closes,)], "closed bigint").coalesce(1), f"{work_dir}/progress", batch_id)
 
-    return (decode_stream(stream).writeStream.foreachBatch(new_records(per_batch, checkpoint))
+    return (stream.writeStream.foreachBatch(new_records(per_batch, checkpoint, decode_stream))
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 

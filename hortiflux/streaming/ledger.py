@@ -36,13 +36,14 @@ def intervals_of(records: DataFrame) -> DataFrame:
             .select("kafka_partition", "first", "last"))
 
 
-def unseen(records: DataFrame, seen: DataFrame) -> DataFrame:
-    """The records whose offsets lie in no interval of ``seen``.
+def unseen(records: DataFrame, seen: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
+    """The records whose offsets lie in no interval of ``seen``.  ``offsets`` has the
+    offsets of these records, where they are cheaper to read than from the records.
 
     Only the intervals near the records' own offsets meet them, a few for each
     ``SPAN`` offsets, however long the intervals are.
     """
-    spans = records.select("kafka_partition", _span("kafka_offset").alias("span")).distinct()
+    spans = (records if offsets is None else offsets).select("kafka_partition", _span("kafka_offset").alias("span")).distinct()
     near = (spans.join(seen, "kafka_partition").where((F.col("first") < (F.col("span") + 1) * SPAN) & (F.col("last") >= F.col("span") * SPAN))
             .select(F.col("kafka_partition").alias("seen_partition"), F.col("span").alias("seen_span"), "first", "last"))
     known = ((F.col("kafka_partition") == F.col("seen_partition")) & (_span("kafka_offset") == F.col("seen_span"))

@@ -16,6 +16,7 @@ from hortiflux.sources import landing
 from hortiflux.sources.landing import file_number
 from hortiflux.sources.tables import SENSOR_MESSAGES, stream_table
 from hortiflux.streaming import jobs
+from hortiflux.streaming.batches import new_records, touched_rows, write_days
 
 TRIGGER = {"availableNow": True}
 
@@ -230,3 +231,28 @@ def test_text_after_the_end_is_no_match(spark):
     row = spark.createDataFrame([("2025-04-07 12:00:00\n", "f1g1_1000\n", "data_2\n")], "t string, k string, f string").select(
         parse_event_time(F.col("t")), row_key_millis(F.col("k")), file_number(F.col("f"))).first()
     assert list(row) == [None, None, None]
+
+
+def test_records_are_prepared_once(spark, scratch):
+    batch = spark.createDataFrame([(0, i) for i in range(100)], "kafka_partition int, kafka_offset bigint")
+    calls, got = spark.sparkContext.accumulator(0), []
+
+    @F.udf("bigint")
+    def count(offset):
+        calls.add(1)
+        return offset
+
+    prepare = lambda rows: rows.withColumn("same", count("kafka_offset"))
+    new_records(lambda rows, i: got.append((rows.count(), rows.agg(F.sum("same")).first()[0])), f"{scratch}/checkpoint", prepare)(batch, 0)
+    assert got == [(100, 4950)]
+    assert calls.value == 100
+
+
+def test_a_batch_gets_the_earlier_rows_of_its_groups(spark, scratch):
+    first = spark.createDataFrame([("a", 1, 10), ("b", 1, 20), ("a", 2, 30)], "site string, hour int, value int")
+    second = spark.createDataFrame([("a", 1, 40)], first.schema)
+    write_days(first, scratch, 0, "hour")
+    assert touched_rows(first, scratch, "hour", 0, ["site", "hour"]).count() == 3
+    write_days(second, scratch, 1, "hour")
+    rows = touched_rows(second, scratch, "hour", 1, ["site", "hour"])
+    assert sorted(r["value"] for r in rows.collect()) == [10, 40]
