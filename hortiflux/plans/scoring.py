@@ -161,9 +161,13 @@ def scored_for_store(spark: SparkSession, tables_dir: str, rows: DataFrame | Non
 
 
 def resolve_scored(scored: DataFrame) -> DataFrame:
-    """Visible state of the scored table: per (site, ts) the last arrival."""
+    """Visible state of the scored table: per (site, ts) the last arrival.
+
+    A second of a site has few readings.  So rows are dealt out by it before they are
+    sorted and reduced, and no task sorts all that it has read from a file.
+    """
     columns = [c for c in scored.columns if c not in ("site", "ts")]
-    return store.latest(scored, key=("site", "ts"), order=SCORED_ORDER, columns=columns)
+    return store.latest(scored.repartition("site", "ts"), key=("site", "ts"), order=SCORED_ORDER, columns=columns)
 
 
 def resolved_scored(spark: SparkSession, tables_dir: str) -> DataFrame:

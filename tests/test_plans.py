@@ -41,3 +41,9 @@ def test_live_payloads_are_parsed_once(spark, small):
     rows = topic.messages(spark, small).withColumnRenamed("msg_key", "site")
     plan = plan_text(records.readings_once(decode(rows)).where("ts <= broker_ts"))
     assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
+
+
+def test_scored_rows_are_dealt_out_before_they_are_sorted(spark):
+    rows = spark.createDataFrame([], "site string, ts timestamp, broker_ts timestamp, kafka_partition int, kafka_offset bigint")
+    before_shuffle = plan_text(scoring.resolve_scored(rows)).split("Exchange")[1]
+    assert "Sort" not in before_shuffle
