@@ -20,10 +20,10 @@ Two physical strategies give the same numbers:
 
 - ``"join"``: aggregate the statistics per group (partial aggregation on the
   map side, so a hot site costs no more than any other), then join them back
-  on the group key.  The statistics side holds one row per group; adaptive
-  execution broadcasts it when its measured size is small and otherwise
-  sort-merge joins with skewed partitions split.  Use it for long windows
-  (days), where one group can hold a large share of all rows.
+  on the group key.  The statistics side holds one row per group, so it is
+  hashed and the readings pass it unsorted: a task holds statistics, not
+  readings.  Use it for long windows (days), where one group can hold a large
+  share of all rows.
 - ``"window"``: one shuffle by group and window aggregates.  Cheaper when
   groups are short (seconds) and therefore bounded in size.
 """
@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 
 from hortiflux import METRICS
 from hortiflux.functions.event_time import utc_day, window_start
+from hortiflux.session import dealt_out
 
 DEFAULT_K = 1.5
 """Width of the band, in sample standard deviations."""
@@ -129,7 +130,7 @@ def attach_bounds(readings: DataFrame, by: Sequence[str], metrics: Sequence[str]
         out = _window_statistics(readings, by, metrics, k)
         return out.drop(*[f"{m}_{s}" for m in metrics for s in ("mean", "var")])
     stats = statistics(readings, by, metrics, k).select(*by, *_bound_columns(metrics))
-    return readings.join(stats, on=list(by), how="inner")
+    return readings.join(dealt_out(stats, *by).hint("shuffle_hash"), on=list(by), how="inner")
 
 
 # ------------------------------------------------------------------- flags

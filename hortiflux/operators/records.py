@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hortiflux import METRICS, SENSOR_POSITIONS
 from hortiflux.functions.payload import BAD_TIMESTAMP, MALFORMED, OK, decode
+from hortiflux.session import dealt_out
 
 RECORD_KEY = ("kafka_partition", "kafka_offset")
 ARRIVAL_ORDER = ("broker_ts", "kafka_partition", "kafka_offset")
@@ -47,9 +48,10 @@ def decode_records(messages: DataFrame, keep_payload: str = "rejected",
     A bad payload never fails the job; it is marked ``malformed`` or
     ``bad_timestamp``.  With ``copies``, a ``copies`` column counts deliveries.
 
-    Copies are removed by a hash aggregation on the record key whose other
-    values are fixed-width ``any_value`` buffers (the status travels as a
-    small code).  Filters on the status therefore stay above the aggregation
+    Records are dealt out by their key first, so that no task holds a large
+    share of them.  Copies are removed by a hash aggregation on the record key
+    whose other values are fixed-width ``any_value`` buffers (the status
+    travels as a small code).  Filters on the status therefore stay above the aggregation
     instead of being pushed down into a second JSON parse, and plans that read
     the records twice compute the same shuffle.
     """
@@ -65,11 +67,12 @@ def decode_records(messages: DataFrame, keep_payload: str = "rejected",
         decoded = decoded.withColumn("payload", F.when(F.col("status") != F.lit(OK), F.col("payload")))
     if keep_payload in ("rejected", "all"):
         keys.append("payload")
-    aggs = [F.any_value("broker_ts").alias("broker_ts"), F.any_value(code).alias("_status"),
-            F.any_value("ts").alias("ts"), *[F.any_value(m).alias(m) for m in positions]]
+    values = ["broker_ts", "_status", "ts", *positions]
+    aggs = [F.any_value(v).alias(v) for v in values]
     if copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
-    out = decoded.groupBy(*keys).agg(*aggs)
+    narrow = decoded.withColumn("_status", code).select(*keys, *values)
+    out = dealt_out(narrow, *RECORD_KEY).groupBy(*keys).agg(*aggs)
     status = (F.when(F.col("_status") == 0, F.lit(OK)).when(F.col("_status") == 1, F.lit(MALFORMED))
               .otherwise(F.lit(BAD_TIMESTAMP)))
     cols = [*RECORD_KEY, "broker_ts", "site", status.alias("status"),

@@ -18,7 +18,7 @@ from hortiflux.functions.event_time import utc_day
 from hortiflux.functions.row_keys import build_row_key
 from hortiflux.operators import outliers, records, series, store
 from hortiflux.plans.topic import messages, readings
-from hortiflux.session import new_run_dir, shared_dir
+from hortiflux.session import dealt_out, new_run_dir, shared_dir
 from hortiflux.sources.tables import content_mark, read_table, stored, table_path
 from hortiflux.sources.versions import has_parts, read_parts, replace_parts
 
@@ -167,7 +167,7 @@ def resolve_scored(scored: DataFrame) -> DataFrame:
     sorted and reduced, and no task sorts all that it has read from a file.
     """
     columns = [c for c in scored.columns if c not in ("site", "ts")]
-    return store.latest(scored.repartition("site", "ts"), key=("site", "ts"), order=SCORED_ORDER, columns=columns)
+    return store.latest(dealt_out(scored, "site", "ts"), key=("site", "ts"), order=SCORED_ORDER, columns=columns)
 
 
 def resolved_scored(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Physical plan checks: built-in expressions only, filters reach the scan."""
 
+import re
+
 import pytest
 
 from hortiflux.functions.payload import decode
@@ -47,3 +49,15 @@ def test_scored_rows_are_dealt_out_before_they_are_sorted(spark):
     rows = spark.createDataFrame([], "site string, ts timestamp, broker_ts timestamp, kafka_partition int, kafka_offset bigint")
     before_shuffle = plan_text(scoring.resolve_scored(rows)).split("Exchange")[1]
     assert "Sort" not in before_shuffle
+
+
+def test_readings_are_dealt_to_many_tasks_where_few_partitions_are_set(spark, small):
+    def places(df):
+        return re.findall(r"hashpartitioning\((\w+)#\d+L?, (\w+)#\d+L?, (\d+)\)", plan_text(df))
+
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert places(topic.decode_payloads(spark, small)) == [("kafka_partition", "kafka_offset", "200")]
+    scored = scoring.filter_outliers(spark, small)
+    # only the statistics, one row per site and day of each task, go to the session's 8
+    assert sorted(places(scored)) == [("site", "day", "200"), ("site", "day", "200"), ("site", "day", "8"), ("site", "ts", "200")]
+    assert "SortMergeJoin" not in plan_text(scored)
