@@ -34,9 +34,6 @@ def distinct_records(messages: DataFrame, copies: bool = False) -> DataFrame:
     return messages.groupBy(*messages.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
-_STATUS_CODES = (OK, MALFORMED, BAD_TIMESTAMP)
-
-
 def decode_records(messages: DataFrame, keep_payload: str = "rejected",
                    positions: dict[str, int] | None = None, copies: bool = False,
                    keep_raw_timestamp: bool = True) -> DataFrame:
@@ -49,17 +46,17 @@ def decode_records(messages: DataFrame, keep_payload: str = "rejected",
     ``bad_timestamp``.  With ``copies``, a ``copies`` column counts deliveries.
 
     Records are dealt out by their key first, so that no task holds a large
-    share of them.  Copies are removed by a hash aggregation on the record key
-    whose other values are fixed-width ``any_value`` buffers (the status
-    travels as a small code).  Filters on the status therefore stay above the aggregation
-    instead of being pushed down into a second JSON parse, and plans that read
-    the records twice compute the same shuffle.
+    share of them, and then sorted by it, so that copies lie side by side.  A
+    sort holds each row of a task once; hashing would hold it twice, before and
+    after merging.  Spark sorts because the status is text, which it cannot
+    update in place.  Filters on the status stay above the aggregation instead
+    of being pushed down into a second JSON parse, and plans that read the
+    records twice compute the same shuffle.
     """
     positions = positions or SENSOR_POSITIONS
     renamed = messages.select("kafka_partition", "kafka_offset", "broker_ts",
                               F.col("msg_key").alias("site"), "payload")
     decoded = decode(renamed, "payload", positions, keep=("payload",))
-    code = F.when(F.col("status") == OK, 0).when(F.col("status") == MALFORMED, 1).otherwise(2)
     keys = [*RECORD_KEY, "site"]
     if keep_raw_timestamp:
         keys.append("raw_timestamp")
@@ -67,15 +64,12 @@ def decode_records(messages: DataFrame, keep_payload: str = "rejected",
         decoded = decoded.withColumn("payload", F.when(F.col("status") != F.lit(OK), F.col("payload")))
     if keep_payload in ("rejected", "all"):
         keys.append("payload")
-    values = ["broker_ts", "_status", "ts", *positions]
+    values = ["broker_ts", "status", "ts", *positions]
     aggs = [F.any_value(v).alias(v) for v in values]
     if copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
-    narrow = decoded.withColumn("_status", code).select(*keys, *values)
-    out = dealt_out(narrow, *RECORD_KEY).groupBy(*keys).agg(*aggs)
-    status = (F.when(F.col("_status") == 0, F.lit(OK)).when(F.col("_status") == 1, F.lit(MALFORMED))
-              .otherwise(F.lit(BAD_TIMESTAMP)))
-    cols = [*RECORD_KEY, "broker_ts", "site", status.alias("status"),
+    out = dealt_out(decoded.select(*keys, *values), *RECORD_KEY).groupBy(*keys).agg(*aggs)
+    cols = [*RECORD_KEY, "broker_ts", "site", "status",
             F.col("raw_timestamp") if keep_raw_timestamp else F.lit(None).cast("string").alias("raw_timestamp"),
             "ts", *positions]
     if keep_payload in ("rejected", "all"):

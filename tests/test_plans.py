@@ -61,3 +61,10 @@ def test_readings_are_dealt_to_many_tasks_where_few_partitions_are_set(spark, sm
     # only the statistics, one row per site and day of each task, go to the session's 8
     assert sorted(places(scored)) == [("site", "day", "200"), ("site", "day", "200"), ("site", "day", "8"), ("site", "ts", "200")]
     assert "SortMergeJoin" not in plan_text(scored)
+
+
+def test_a_task_holds_its_records_once_while_copies_are_removed(spark, small):
+    for df in (topic.extract_readings(spark, small), topic.decode_payloads(spark, small), topic.parse_event_time(spark, small)):
+        plan = plan_text(df)
+        assert "HashAggregate" not in plan
+        assert len(re.findall(r"\bSort \[", plan)) == 1
